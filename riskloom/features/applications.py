@@ -120,6 +120,11 @@ def document_flags(applications: DataFrame) -> list[str]:
     return names_containing(numeric_columns(applications), "flag_doc")
 
 
+def spent_document_flags(applications: DataFrame) -> list[str]:
+    """The document flags that are dropped once their kurtosis is known."""
+    return [flag for flag in document_flags(applications) if flag != KEPT_DOCUMENT_FLAG]
+
+
 def contact_flags(applications: DataFrame) -> list[str]:
     """The flags that say how the applicant can be reached. Call it before `apply_statistics`."""
     return names_containing(numeric_columns(applications), "flag_", but_not=["flag_doc", "_flag_"])
@@ -150,6 +155,6 @@ def build_application_features(
 ) -> DataFrame:
     """Turn `stack_applications` rows into numeric features, without a shuffle."""
     derived = apply_statistics(applications.withColumns(form_features(applications)), statistics)
-    spent = [flag for flag in document_flags(applications) if flag != KEPT_DOCUMENT_FLAG]
-    encoded, _ = one_hot(drop_columns(derived, [*spent, TABLE_NO, "std_filled"]), vocabulary)
+    spent = [*spent_document_flags(applications), TABLE_NO, "std_filled"]
+    encoded, _ = one_hot(drop_columns(derived, spent), vocabulary)
     return encoded

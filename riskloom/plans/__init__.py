@@ -4,10 +4,3 @@ Each takes a session and the folder of the source tables, and returns its result
 A job that writes also takes an `output_dir`, and uses a new folder under `spark.checkpoint.dir`
 if it gets none. Where plain SQL can state a job's result, `sql/` has that statement for DuckDB.
 """
-
-from importlib.resources import files
-
-
-def expected_sql(job: str) -> str:
-    """DuckDB SQL for what a job returns, over views named after the tables."""
-    return files(__name__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
