@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import ratio, smoothed_ratio
+from riskloom.functions.lookups import pick, place_among
 from riskloom.functions.rowwise import row_kurtosis, row_mean, row_product, row_std, row_sum
 from riskloom.operators.cleaning import (
     column_mean,
@@ -16,15 +17,8 @@ from riskloom.operators.cleaning import (
     split_by_label,
     stack_tagged,
 )
-from riskloom.operators.columns import drop_columns, names_containing, numeric_columns, pick
-from riskloom.operators.encoding import (
-    MAX_LEVELS,
-    Vocabulary,
-    apply_codes,
-    learn_codes,
-    one_hot,
-    place_among,
-)
+from riskloom.operators.columns import drop_columns, names_containing, numeric_columns
+from riskloom.operators.encoding import MAX_LEVELS, Vocabulary, apply_codes, learn_codes, one_hot
 from riskloom.operators.quantiles import group_median
 from riskloom.session import concurrently
 from riskloom.sources.schemas import APPLICANT, NO_SUCH_DAY, TARGET

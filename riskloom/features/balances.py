@@ -20,9 +20,8 @@ CARD_STATISTICS = ("min", "max", "mean", "sum", "var")
 
 def summarize_loan_months(months: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per applicant (`pos_`): recency, arrears and status shares over all loan months."""
-    encoded, statuses = one_hot(months, vocabulary)
-    spec = {**LOAN_MONTH_STATISTICS, **for_each(statuses, "mean")}
-    return summarize(encoded, APPLICANT, Block("pos", spec, count=True))
+    block = Block("pos", LOAN_MONTH_STATISTICS, count=True, shares=vocabulary)
+    return summarize(months, APPLICANT, block)
 
 
 def summarize_card_months(months: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.aggregate import Block, for_each, summarize
 from riskloom.operators.columns import numeric_columns
-from riskloom.operators.encoding import Vocabulary, one_hot
+from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.joins import attach
 from riskloom.sources.schemas import APPLICANT, CREDIT
 
@@ -33,9 +33,7 @@ CREDIT_STATISTICS = {
 
 def summarize_months(months: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per credit: its first and last month, its row count and its status shares."""
-    encoded, statuses = one_hot(months, vocabulary)
-    spec = {**MONTH_STATISTICS, **for_each(statuses, "mean")}
-    return summarize(encoded, CREDIT, Block("", spec))
+    return summarize(months, CREDIT, Block("", MONTH_STATISTICS, shares=vocabulary))
 
 
 def summarize_credits(
@@ -46,14 +44,12 @@ def summarize_credits(
     `month_summary` comes from `summarize_months`. Its status shares are averaged over credits,
     not pooled, so a long credit weighs no more than a short one.
     """
-    marked = credits.withColumn("is_closed", F.col("credit_active") == "Closed")
-    encoded, indicators = one_hot(attach(marked, month_summary, CREDIT), vocabulary)
-    shares = for_each([*indicators, *status_shares(month_summary)], "mean")
+    mean_statuses = for_each(status_shares(month_summary), "mean")
     return summarize(
-        encoded,
+        attach(credits, month_summary, CREDIT),
         APPLICANT,
-        Block("buro", {**CREDIT_STATISTICS, **shares}),
-        Block("closed", CREDIT_STATISTICS, where=F.col("is_closed")),
+        Block("buro", {**CREDIT_STATISTICS, **mean_statuses}, shares=vocabulary),
+        Block("closed", CREDIT_STATISTICS, where=F.col("credit_active") == "Closed"),
     )
 
 
@@ -61,9 +57,7 @@ def summarize_credit_states(credits: DataFrame, month_summary: DataFrame) -> Dat
     """One row per applicant and credit state, with `credit_count` and the numeric statistics."""
     keys = [APPLICANT, "credit_active"]
     with_months = attach(credits, month_summary, CREDIT)
-    return summarize(
-        with_months, keys, Block("credit", {}, count=True), Block("", CREDIT_STATISTICS)
-    )
+    return summarize(with_months, keys, Block("credit", count=True), Block("", CREDIT_STATISTICS))
 
 
 def status_shares(month_summary: DataFrame) -> list[str]:

@@ -78,14 +78,19 @@ def learn_recipe(sources: Sources, encodings: Mapping[str, Encoding] = ENCODINGS
 def build_stages(sources: Sources, recipe: FeatureRecipe) -> dict[str, DataFrame]:
     """The applicants' own features, then the five history summaries, named after their sources."""
     levels = recipe.vocabularies
-    months = summarize_months(sources["bureau_balance"], levels["bureau_balance"])
-    return {
-        "application": build_application_features(
-            applications_of(sources), recipe.statistics, levels["application"]
-        ),
-        "bureau": summarize_credits(sources["bureau"], months, levels["bureau"]),
-        **{name: summary(sources[name], levels[name]) for name, summary in _SUMMARIES.items()},
-    }
+    applications = applications_of(sources)
+
+    def stage(name: str) -> DataFrame:
+        if name == "application":
+            return build_application_features(applications, recipe.statistics, levels[name])
+        if name == "bureau":
+            months = summarize_months(sources["bureau_balance"], levels["bureau_balance"])
+            return summarize_credits(sources[name], months, levels[name])
+        return _SUMMARIES[name](sources[name], levels[name])
+
+    # Nothing runs yet, but analysing hundreds of columns takes long enough to do side by side.
+    names = ["application", "bureau", *_SUMMARIES]
+    return dict(zip(names, concurrently(applications.sparkSession, stage, names)))
 
 
 def join_stages(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,14 +1,15 @@
 """Features of how an applicant paid the instalments of earlier loans."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import difference, positive_part, ratio
 from riskloom.functions.missing import number
-from riskloom.operators.aggregate import Block, attach_summary, for_each, summarize
-from riskloom.operators.encoding import Vocabulary, one_hot
+from riskloom.operators.aggregate import Block, attach_summary, summarize
+from riskloom.operators.encoding import Vocabulary
 from riskloom.sources.schemas import APPLICANT, LOAN
 
 # The statistics of one applicant's payments.
@@ -48,9 +49,8 @@ def with_payment_conduct(payments: DataFrame) -> DataFrame:
 
 def summarize_payments(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per applicant (`instal_`) on late, early and short payments."""
-    encoded, indicators = one_hot(with_payment_conduct(payments), vocabulary)
-    shares = Block(PAYMENT_BLOCK.prefix, for_each(indicators, "mean"))
-    return summarize(encoded, APPLICANT, PAYMENT_BLOCK, shares)
+    block = replace(PAYMENT_BLOCK, shares=vocabulary)
+    return summarize(with_payment_conduct(payments), APPLICANT, block)
 
 
 def summarize_recent_payments(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.arithmetic import ratio
 from riskloom.operators.aggregate import Block, for_each, summarize
 from riskloom.operators.cleaning import sentinel_to_null
-from riskloom.operators.encoding import Vocabulary, one_hot
+from riskloom.operators.encoding import Vocabulary
 from riskloom.sources.schemas import APPLICANT, NO_SUCH_DAY
 
 SCHEDULE_DAYS = (
@@ -40,20 +40,13 @@ def summarize_previous(previous: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
     `app_credit_perc` is the amount asked for over the amount granted.
     """
-    marked = previous.withColumns(
-        {
-            "app_credit_perc": ratio("amt_application", "amt_credit"),
-            "is_approved": F.col("name_contract_status") == "Approved",
-            "is_refused": F.col("name_contract_status") == "Refused",
-        }
-    )
-    encoded, indicators = one_hot(marked, vocabulary)
+    status = F.col("name_contract_status")
     return summarize(
-        encoded,
+        previous.withColumn("app_credit_perc", ratio("amt_application", "amt_credit")),
         APPLICANT,
-        Block("prev", {**APPLICATION_STATISTICS, **for_each(indicators, "mean")}),
-        Block("approved", APPLICATION_STATISTICS, where=F.col("is_approved")),
-        Block("refused", APPLICATION_STATISTICS, where=F.col("is_refused")),
+        Block("prev", APPLICATION_STATISTICS, shares=vocabulary),
+        Block("approved", APPLICATION_STATISTICS, where=status == "Approved"),
+        Block("refused", APPLICATION_STATISTICS, where=status == "Refused"),
     )
 
 

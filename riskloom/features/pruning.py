@@ -5,11 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import place_among
 from riskloom.functions.names import feature_names
 from riskloom.operators.columns import drop_columns, numeric_columns
 from riskloom.sources.schemas import APPLICANT, ID_COLUMNS, TARGET
 from riskloom.storage import small_table
 
+_RESERVED = (APPLICANT, TARGET)
+
 
 def model_inputs(matrix: DataFrame) -> list[str]:
     """The features that a model may learn from: every numeric column but ids and the label."""
@@ -22,13 +25,11 @@ def pruning_report(tables: Iterable[DataFrame], drop_list: DataFrame) -> DataFra
     The id and the label are `reserved` and always stay. A listed name is `dropped`, or `absent`
     if no feature has exactly that name. Everything else is an `input`.
     """
-    names = {name for table in tables for name in feature_names(table).values()}
-    present = small_table(
-        drop_list.sparkSession, [(name, True) for name in names], "feature_name string, found boolean"
-    )
+    names = [(name, True) for name in _names_in(tables)]
+    present = small_table(drop_list.sparkSession, names, "feature_name string, found boolean")
     listed = drop_list.groupBy("feature_name").agg(F.count("*").alias("times_listed"))
     outcome = (
-        F.when(F.col("feature_name").isin(APPLICANT, TARGET), "reserved")
+        F.when(F.col("feature_name").isin(*_RESERVED), "reserved")
         .when(F.col("found").isNull(), "absent")
         .when(F.col("times_listed").isNotNull(), "dropped")
         .otherwise("input")
@@ -45,11 +46,12 @@ def prune_stages(
 
     With `strict`, a listed name that matches no feature is an error.
     """
-    report = pruning_report(stages.values(), drop_list)
-    if strict and (absent := report.where("outcome = 'absent'").orderBy("feature_name").take(10)):
+    known = place_among(F.col("feature_name"), _names_in(stages.values())) >= 0
+    listed = drop_list.select("feature_name").distinct()
+    if strict and (absent := listed.where(~known).orderBy("feature_name").take(10)):
         raise ValueError(f"The drop list has unknown features: {[row[0] for row in absent]}")
     # However long the list is, only names of existing columns are collected.
-    dropped = [row.feature_name for row in report.where("outcome = 'dropped'").collect()]
+    dropped = {row.feature_name for row in listed.where(known).collect()}.difference(_RESERVED)
     return {name: drop_columns(table, dropped, strict=False) for name, table in stages.items()}
 
 
@@ -57,5 +59,9 @@ def keep_features(stages: Mapping[str, DataFrame], features: Iterable[str]) -> d
     """Remove every feature from each table but the given ones, such as a saved model's inputs."""
     wanted = set(features)
     return {
-        name: drop_columns(table, set(model_inputs(table)) - wanted) for name, table in stages.items()
+        name: drop_columns(rows, set(model_inputs(rows)) - wanted) for name, rows in stages.items()
     }
+
+
+def _names_in(tables: Iterable[DataFrame]) -> list[str]:
+    return sorted({name for table in tables for name in feature_names(table).values()})

@@ -2,12 +2,13 @@
 
 A feature name spells its category level as found, so it may hold dots or backticks, or differ
 from another name only in case. A column is named after its feature wherever Spark can tell it
-from its neighbours. Otherwise it gets a suffix such as `~2` and keeps the exact name in its
-metadata, which survives Parquet.
+from its neighbours. Otherwise it gets a suffix such as `~2` and keeps the exact name,
+percent-encoded, in its metadata, which survives Parquet.
 """
 
 import unicodedata
 from collections.abc import Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,10 @@ def statistic_name(prefix: str, column: str, statistic: str) -> str:
 
 def feature_names(rows: DataFrame) -> dict[str, str]:
     """Map every column to the exact name of the feature it holds."""
-    return {field.name: field.metadata.get(EXACT_NAME, field.name) for field in rows.schema}
+    return {
+        f.name: unquote(f.metadata[EXACT_NAME]) if EXACT_NAME in f.metadata else f.name
+        for f in rows.schema
+    }
 
 
 def feature_columns(rows: DataFrame, features: Iterable[str]) -> list[str]:
@@ -53,12 +57,12 @@ def named(expressions: Iterable[tuple[str, str]], beside: Iterable[str] = ()) ->
         if name == feature:
             columns.append(F.expr(f"{sql} AS {quoted(name)}"))
         else:
-            columns.append(F.expr(sql).alias(name, metadata={EXACT_NAME: feature}))
+            columns.append(F.expr(sql).alias(name, metadata={EXACT_NAME: quote(feature)}))
     return columns
 
 
 def _free_name(feature: str, taken: set[str]) -> str:
-    # Spark expands ${...} anywhere in SQL text, even inside a quoted name.
+    # Spark and Hadoop expand ${...} in SQL text and in schemas, even inside a quoted name.
     stem = feature.replace("${", "$_{")
     name, copy = stem, 1
     while _folded(name) in taken:

@@ -56,7 +56,7 @@ def _squared_deviations(columns: Sequence[ColumnOrName]) -> Column:
         lowest = F.array_min(values)
         average = F.try_divide(_total(values), F.size(values))
         mean = F.when(lowest == F.array_max(values), lowest).otherwise(average)
-        return _once(mean, lambda centre: F.transform(values, lambda x: (x - centre) * (x - centre)))
+        return _once(mean, lambda mid: F.transform(values, lambda x: (x - mid) * (x - mid)))
 
     present = F.filter(F.array(*columns).cast("array<double>"), lambda x: number(x).isNotNull())
     return _once(present, deviations)

@@ -117,7 +117,7 @@ class TreeModel:
         return cls(trees, inputs["features"], GapFills(**inputs["fills"]), inputs["prior_log_odds"])
 
     def _transform(self, vectors: DataFrame, **wanted: str) -> DataFrame:
-        outputs = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "") | wanted
+        outputs = {"rawPredictionCol": "", "probabilityCol": "", "predictionCol": "", **wanted}
         params = {self.trees.getParam(param): column for param, column in outputs.items()}
         return self.trees.transform(vectors, params)
 

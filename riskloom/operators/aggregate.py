@@ -5,15 +5,15 @@ value. A key with a third of all rows therefore shrinks before the shuffle like
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from riskloom.functions.names import feature_columns, named, quoted, statistic_name
 from riskloom.operators.cleaning import stack
-from riskloom.operators.encoding import Vocabulary, one_hot
+from riskloom.operators.encoding import Vocabulary, indicator_name, level_no
 from riskloom.operators.joins import attach
 
 Spec = Mapping[str, Sequence[str]]
@@ -45,12 +45,15 @@ class Block:
         where: Limits the block to a segment of the rows. A key with no row in the segment is
             null in the whole block.
         count: Whether to add the number of rows as `PREFIX_count`.
+        shares: Adds `PREFIX_COLUMN_LEVEL_mean`, the share of all rows that have the level. This
+            equals the mean of a `one_hot` indicator, without widening every row first.
     """
 
     prefix: str
-    spec: Spec
+    spec: Spec = field(default_factory=dict)
     where: Column | None = None
     count: bool = False
+    shares: Vocabulary = field(default_factory=dict)
 
 
 def for_each(columns: Iterable[str], *statistics: str) -> Spec:
@@ -66,14 +69,20 @@ def summarize(rows: DataFrame, by: str | Sequence[str], *blocks: Block) -> DataF
     size counts rows, whether or not the column is filled.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    segments = {n: f"_in_block_{n}" for n, block in enumerate(blocks) if block.where is not None}
-    marked = rows.withColumns({name: blocks[n].where for n, name in segments.items()})
-    expressions = [
-        expression
-        for n, block in enumerate(blocks)
-        for expression in _expressions(rows, block, segments.get(n))
-    ]
-    return _by_filled_keys(marked, keys).agg(*named(expressions, beside=keys))
+    helpers, expressions = {}, []
+    for block_no, block in enumerate(blocks):
+        segment = None
+        if block.where is not None:
+            segment = f"_in_block_{block_no}"
+            helpers[segment] = block.where
+        expressions += _statistics(rows, block, segment)
+        for column, levels in block.shares.items():
+            code = f"_level_no_{len(helpers)}"
+            helpers[code] = level_no(quoted(column), levels)
+            for place, level in enumerate(levels):
+                name = statistic_name(block.prefix, indicator_name(column, level), "mean")
+                expressions.append((name, _share(f"{code} = {place}", segment or "true")))
+    return _by_filled_keys(rows.withColumns(helpers), keys).agg(*named(expressions, beside=keys))
 
 
 def attach_summary(parents: DataFrame, children: DataFrame, key: str, *blocks: Block) -> DataFrame:
@@ -84,12 +93,6 @@ def attach_summary(parents: DataFrame, children: DataFrame, key: str, *blocks: B
     return attach(parents, summarize(children, key, *blocks), key)
 
 
-def category_shares(rows: DataFrame, key: str, vocabulary: Vocabulary, prefix: str) -> DataFrame:
-    """Per key, the share of its rows in each level. All its rows count in the denominator."""
-    encoded, indicators = one_hot(rows, vocabulary)
-    return summarize(encoded, key, Block(prefix, for_each(indicators, "mean")))
-
-
 def count_rows_per_key(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     """One row per non-null key of any table, with its row count in each under the table's name."""
     marks = [
@@ -103,22 +106,26 @@ def _by_filled_keys(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).groupBy(*keys)
 
 
-def _expressions(rows: DataFrame, block: Block, segment: str | None) -> Iterator[tuple[str, str]]:
-    fields = {field.name: field for field in rows.schema}
+def _statistics(rows: DataFrame, block: Block, segment: str | None) -> Iterator[tuple[str, str]]:
+    types = {column.name: column.dataType for column in rows.schema}
     for feature, column in zip(block.spec, feature_columns(rows, block.spec)):
         for statistic in block.spec[feature]:
-            value = _present_value(fields[column], as_double=statistic != "nunique")
+            value = _present_value(quoted(column), types[column], as_double=statistic != "nunique")
             yield statistic_name(block.prefix, feature, statistic), _sql(statistic, value, segment)
     if block.count:
         yield statistic_name(block.prefix, "", "count"), _sql("size", "1", segment)
 
 
-def _present_value(field: StructField, as_double: bool) -> str:
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return f"nanvl(CAST({quoted(field.name)} AS DOUBLE), NULL)"
-    if as_double and isinstance(field.dataType, NumericType):
-        return f"CAST({quoted(field.name)} AS DOUBLE)"
-    return quoted(field.name)
+def _share(condition: str, segment: str) -> str:
+    return f"try_divide(count(IF({segment} AND {condition}, 1, NULL)), count_if({segment}))"
+
+
+def _present_value(column: str, data_type: DataType, as_double: bool) -> str:
+    if isinstance(data_type, DoubleType | FloatType):
+        return f"nanvl(CAST({column} AS DOUBLE), NULL)"
+    if as_double and isinstance(data_type, NumericType):
+        return f"CAST({column} AS DOUBLE)"
+    return column
 
 
 def _sql(statistic: str, value: str, segment: str | None) -> str:

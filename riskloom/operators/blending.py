@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import weighted_mean, weighted_sum
+from riskloom.functions.lookups import pick
 from riskloom.functions.missing import number
 from riskloom.functions.names import quoted
-from riskloom.operators.columns import melt, pick
+from riskloom.operators.columns import melt
 from riskloom.operators.correlation import correlate_columns
 from riskloom.operators.joins import row_salt
 from riskloom.operators.quantiles import with_relative_rank
@@ -74,7 +75,8 @@ def align_scores(scores: DataFrame, key: str, models: Sequence[str]) -> DataFram
 def blend_by_rank(table: DataFrame, key: str, weights: Mapping[str, float], name: str) -> DataFrame:
     """The weighted mean of each key's relative ranks in a complete score table."""
     models = list(weights)
-    ranks = with_relative_rank(melt(checkpointed(table), models, [key]), "column_no", "value", SCORE)
+    scores = melt(checkpointed(table), models, [key])
+    ranks = with_relative_rank(scores, "column_no", "value", SCORE)
     by_model = score_table(ranks.withColumn(MODEL, pick(models, "column_no")), key, models)
     return by_model.select(key, weighted_mean(weights).alias(name))
 

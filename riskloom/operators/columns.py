@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from riskloom.functions.missing import ColumnOrName
+from riskloom.functions.lookups import pick
 from riskloom.functions.names import feature_columns, feature_names, quoted
 from riskloom.storage import small_table
 
@@ -56,13 +56,12 @@ def melt(
     into a name afterwards.
     """
     values = ", ".join(f"CAST({quoted(c)} AS {as_type})" for c in feature_columns(rows, names))
-    exploded = f"posexplode(CAST(array({values}) AS array<{as_type}>)) AS (column_no, value)"
-    return rows.selectExpr(*map(quoted, keep), exploded)
-
-
-def pick(choices: Sequence[object], position: ColumnOrName, as_type: str = "string") -> Column:
-    """The choice at a position counted from 0; null if there is none."""
-    return F.get(F.lit(list(choices)).cast(f"array<{as_type}>"), position)
+    kept = [quoted(column) for column in keep]
+    # Packing first keeps the explosion narrow enough for code generation, and the outer form
+    # stops Spark from building the array a second time to test whether it is empty.
+    packed = rows.selectExpr(*kept, f"CAST(array({values}) AS array<{as_type}>) AS _values")
+    melted = packed.selectExpr(*kept, "posexplode_outer(_values) AS (column_no, value)")
+    return melted if names else melted.limit(0)
 
 
 def with_column_names(per_column: DataFrame, names: Sequence[str]) -> DataFrame:

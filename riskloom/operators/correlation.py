@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import pick
 from riskloom.functions.names import feature_columns, quoted
-from riskloom.operators.columns import pick
 
 _MOMENTS = (
     "a bigint, b bigint, n bigint, mean_a double, mean_b double, "

@@ -13,10 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import pick, place_among
 from riskloom.functions.missing import ColumnOrName
 from riskloom.functions.names import named, quoted
 from riskloom.operators.cleaning import stack, stack_tagged
-from riskloom.operators.columns import melt, pick, text_columns
+from riskloom.operators.columns import melt, text_columns
 from riskloom.storage import collect_bounded, small_table
 
 # The level that stands for null. The same text in the data counts as null too.
@@ -77,9 +78,14 @@ def learn_vocabulary(rows: DataFrame, encoding: Encoding = Encoding()) -> Vocabu
     return collect_vocabularies(vocabulary_table({"rows": rows}, {"rows": encoding}))["rows"]
 
 
+def indicator_name(column: str, level: str) -> str:
+    """The name of a level's indicator, with the level spelt as found."""
+    return f"{column}_{level}"
+
+
 def indicator_names(vocabulary: Vocabulary) -> list[str]:
-    """The names `COLUMN_LEVEL` of a vocabulary's indicators."""
-    return [f"{column}_{level}" for column, levels in vocabulary.items() for level in levels]
+    """The names of all a vocabulary's indicators."""
+    return [indicator_name(column, level) for column in vocabulary for level in vocabulary[column]]
 
 
 def one_hot(rows: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, list[str]]:
@@ -154,12 +160,6 @@ def level_no(value: ColumnOrName, levels: Sequence[str]) -> Column:
     return place_among(level_name(value), levels)
 
 
-def place_among(value: Column, choices: Sequence[str]) -> Column:
-    """The place of a text value among the choices, from 0; -1 if it is null or not among them."""
-    found = F.array_position(F.lit(list(choices)).cast("array<string>"), value)
-    return (F.zeroifnull(found) - 1).cast("int")
-
-
 def _in_table_order(vocabulary: Vocabulary, rows: DataFrame) -> Vocabulary:
     """The vocabulary with an entry, possibly empty, for each of the table's text columns."""
     categories = text_columns(rows)
@@ -170,7 +170,7 @@ def _in_table_order(vocabulary: Vocabulary, rows: DataFrame) -> Vocabulary:
 
 def _level_counts(rows: DataFrame, encoding: Encoding) -> DataFrame:
     columns = text_columns(rows)
-    levels = melt(rows if columns else rows.limit(0), columns, as_type="string").select(
+    levels = melt(rows, columns, as_type="string").select(
         "column_no", level_name("value").alias("level_name"), F.lit(1).alias("n")
     )
     if encoding.null_level:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import pick
 from riskloom.functions.missing import finite
-from riskloom.operators.columns import pick
 from riskloom.operators.ordering import with_row_number
 
 FOLD = "fold"

@@ -60,7 +60,9 @@ class StoredSummary:
             raise ValueError("A stored summary covers whole loads; filter them instead")
         self._key = key
         self._block = block
-        self._measures = [c for c, wanted in block.spec.items() if set(wanted) - {"nunique", "size"}]
+        self._measures = [
+            column for column, wanted in block.spec.items() if set(wanted) - {"nunique", "size"}
+        ]
         self._moments = KeyedTable(spark, f"{path}/moments", [key])
         self._values = {
             column: KeyedTable(spark, f"{path}/values/{column}", [key, "value"])
@@ -91,14 +93,13 @@ class StoredSummary:
     def read(self) -> DataFrame:
         """One row per key with the block's statistics and the key's `last_load`."""
         prefix = self._block.prefix
-        expressions = [
-            (
-                statistic_name(prefix, column, statistic),
-                _STATISTICS[statistic].format(m=quoted(column), distinct=quoted(f"{column}_distinct")),
-            )
-            for column, wanted in self._block.spec.items()
-            for statistic in wanted
-        ]
+        expressions = []
+        for column, wanted in self._block.spec.items():
+            stored = {"m": quoted(column), "distinct": quoted(f"{column}_distinct")}
+            expressions += [
+                (statistic_name(prefix, column, statistic), _STATISTICS[statistic].format(**stored))
+                for statistic in wanted
+            ]
         if self._block.count:
             expressions.append((statistic_name(prefix, "", "count"), "_rows"))
         return self._moments.read().select(self._key, *named(expressions), LAST_LOAD)

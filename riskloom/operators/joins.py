@@ -1,7 +1,7 @@
 """Joins between rows and their one-row-per-key companions.
 
-None of them forces a broadcast. Spark broadcasts a side that it has measured to be small, and
-they stay balanced when it does not.
+A side is broadcast only once it has been measured to be small, by Spark or here, and the joins
+stay balanced when it is not.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,6 +14,7 @@ from riskloom.functions.names import quoted
 from riskloom.session import shuffle_partitions
 
 HOT_KEY_SHARE = 0.01
+MAX_BROADCAST_ROWS = 200_000
 
 
 def attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
@@ -63,6 +64,18 @@ def join_many_to_one(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a narrow lookup if it turns out to have few rows; otherwise leave it as it is.
+
+    Spark expects a summary of a large table to be large, and would start to shuffle the other
+    side of the join before it learned better.
+    """
+    fetched = lookup.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+
+
 def row_salt(rows: DataFrame, salts: Column) -> Column:
     """A number below `salts` for every row.
 

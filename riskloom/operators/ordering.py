@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.missing import ColumnOrName
+from riskloom.functions.names import quoted
+from riskloom.operators.joins import broadcast_if_small
+from riskloom.session import shuffle_partitions
 from riskloom.storage import checkpointed
 
 SLICE = "_slice"
@@ -28,6 +31,11 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) ->
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(rows: DataFrame) -> DataFrame:
+    """Prepare `sliced` rows for a window per slice. Hashing would put several in the same task."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(SLICE))
+
+
 def total_before(value: ColumnOrName, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
     """The sum of a value over the earlier rows of a window; 0 on its first row."""
     earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -51,10 +59,8 @@ def with_row_number(
         (total_before("rows", [_GROUP], [SLICE]) - F.col("first_place") + 1).alias("_shift"),
         _group_total("rows").alias("group_rows"),
     )
-    return (
-        placed.join(shifts, [_GROUP, SLICE])
-        .withColumn("row_no", F.col("_place") + F.col("_shift"))
-        .drop(_GROUP, SLICE, "_place", "_shift")
+    return placed.join(broadcast_if_small(shifts), [_GROUP, SLICE]).selectExpr(
+        *map(quoted, rows.columns), "_place + _shift AS row_no", "group_rows"
     )
 
 
@@ -77,7 +83,8 @@ def with_running_totals(
         f"{value}_before": F.col(f"{value}_before") + total_before(value, [_GROUP, SLICE], order)
         for value in values
     }
-    return placed.join(offsets, [_GROUP, SLICE]).withColumns(totals).drop(_GROUP, SLICE)
+    joined = task_per_slice(placed).join(broadcast_if_small(offsets), [_GROUP, SLICE])
+    return joined.withColumns(totals).drop(_GROUP, SLICE)
 
 
 def _group_total(value: str) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import pick
 from riskloom.functions.missing import number
-from riskloom.operators.columns import pick
 from riskloom.operators.joins import join_many_to_one
 from riskloom.operators.ordering import with_running_totals
 

@@ -14,6 +14,7 @@ from riskloom.operators.columns import melt, with_column_names
 from riskloom.operators.ordering import (
     SLICE,
     sliced,
+    task_per_slice,
     total_before,
     with_row_number,
     with_running_totals,
@@ -35,7 +36,7 @@ def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     pairs are counted from running totals, never formed: first inside each slice, then across.
     """
     counts = sliced(_count_per_score(rows, label, score, by), by, ["score"])
-    slices = _count_wins(counts, [*by, SLICE])
+    slices = _count_wins(task_per_slice(counts), [*by, SLICE])
     across = F.col("positives").cast("double") * total_before("negatives", by, [SLICE])
     totals = _add_up(slices.withColumn("wins", F.col("wins") + across), by)
     return totals.select(*by, *_CLASSES, _share_of_wins().alias("auc"))
@@ -111,8 +112,8 @@ def _count_per_score(
         counted = F.col("score").isNotNull() & (F.col(label) == wanted)
         return F.sum(F.when(counted, weight).otherwise(0))
 
-    scored = rows.withColumn("score", number(score))
-    return scored.groupBy(*by, "score").agg(count(1).alias("positives"), count(0).alias("negatives"))
+    per_score = rows.withColumn("score", number(score)).groupBy(*by, "score")
+    return per_score.agg(count(1).alias("positives"), count(0).alias("negatives"))
 
 
 def _count_wins(counts: DataFrame, within: Sequence[str]) -> DataFrame:

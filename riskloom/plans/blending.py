@@ -53,7 +53,8 @@ def blend_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Blend the models' prediction files with the fixed weights and write the submission."""
-    return write_blend(_predictions(spark, data_dir), BLEND_WEIGHTS, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return write_blend(_predictions(spark, data_dir), BLEND_WEIGHTS, folder)
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

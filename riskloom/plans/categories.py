@@ -9,7 +9,7 @@ from riskloom.features.bureau import status_shares, summarize_credits, summarize
 from riskloom.features.matrix import category_sources
 from riskloom.features.vocabularies import ENCODINGS, vocabulary_of
 from riskloom.functions.names import feature_columns, quoted, statistic_name
-from riskloom.operators.aggregate import category_shares
+from riskloom.operators.aggregate import Block, summarize
 from riskloom.operators.columns import as_feature_rows, select_columns
 from riskloom.operators.encoding import (
     Encoding,
@@ -113,5 +113,5 @@ def credit_card_status_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shares(spark: SparkSession, data_dir: str, source: str, prefix: str) -> DataFrame:
     rows = read_table(spark, data_dir, source)
-    shares = category_shares(rows, APPLICANT, vocabulary_of(source, rows), prefix)
+    shares = summarize(rows, APPLICANT, Block(prefix, shares=vocabulary_of(source, rows)))
     return as_feature_rows(shares, APPLICANT)

@@ -44,7 +44,7 @@ def stable_fold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_split_with_fills(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each fold's training and validation set with gaps filled, and list the held-out values."""
+    """Write each fold's two sets with their gaps filled, and list the held-out values."""
     rows = (
         read_labelled(spark, data_dir)
         .withColumn("new_credit_to_annuity_ratio", ratio("amt_credit", "amt_annuity"))
@@ -71,7 +71,7 @@ def auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One exact AUC per model over all its scores, beside the mean and spread of its folds' AUCs."""
+    """One exact AUC per model over all its scores, beside the mean and spread per fold."""
     # Every score counts in its own fold and in the pool, which gets the null fold.
     groups = F.array_distinct(F.array(FOLD, F.lit(None)))
     scores = read_judged_scores(spark, data_dir).withColumn(FOLD, F.explode(groups))

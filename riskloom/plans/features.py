@@ -104,7 +104,9 @@ def apply_saved_statistics(
     train, test = read_sources(spark, data_dir, APPLICATION_TABLES).values()
     learn_statistics(stack_applications(train)).save(spark, path)
     applied = apply_statistics(stack_applications(test), ApplicationStatistics.load(spark, path))
-    return applied.select(APPLICANT, "new_inc_by_org", "new_scores_std", "std_filled", *CODED_COLUMNS)
+    return applied.select(
+        APPLICANT, "new_inc_by_org", "new_scores_std", "std_filled", *CODED_COLUMNS
+    )
 
 
 def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -220,7 +222,11 @@ def loan_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each applicant's distinct loans and cards, beside the row counts used as features."""
-    names = {"pos": "pos_cash_balance", "instal": "installments_payments", "cc": "credit_card_balance"}
+    names = {
+        "pos": "pos_cash_balance",
+        "instal": "installments_payments",
+        "cc": "credit_card_balance",
+    }
     tables = dict(zip(names, read_sources(spark, data_dir, names.values()).values()))
     counts = []
     for prefix in names:
@@ -232,7 +238,8 @@ def history_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the two-level summary with a segment to customers, orders and line items."""
-    customers, orders, lines = read_sources(spark, data_dir, ["customer", "orders", "lineitem"]).values()
+    tables = read_sources(spark, data_dir, ["customer", "orders", "lineitem"])
+    customers, orders, lines = tables.values()
     returns = lines.select(
         F.col("l_orderkey").alias("o_orderkey"),
         F.col("l_returnflag").eqNullSafe("R").cast("int").alias("returned"),

@@ -50,7 +50,8 @@ def ingest_sources(
     """
     sources = read_sources(spark, data_dir, read=partial(read_csv_table, multiline=multiline))
     written = write_sources(spark, sources, output_folder(spark, output_dir))
-    return stack_tagged({name: control_totals(rows) for name, rows in written.items()}, "table_name")
+    totals = {name: control_totals(rows) for name, rows in written.items()}
+    return stack_tagged(totals, "table_name")
 
 
 def bureau_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,10 +126,12 @@ def _sample_sources(spark: SparkSession, sources: Sources, share: float, seed: i
 
     histories = _COUNTED_HISTORIES.values()
     sample |= zip(histories, concurrently(spark, of_known_applicants, histories))
-    credits = sample["bureau"].select(CREDIT)
-    sample["bureau_balance"] = join_many_to_one(sources["bureau_balance"], credits, CREDIT, "left_semi")
+    months, credits = sources["bureau_balance"], sample["bureau"].select(CREDIT)
+    sample["bureau_balance"] = join_many_to_one(months, credits, CREDIT, "left_semi")
     return {name: sample[name].select(*rows.columns) for name, rows in sources.items()}
 
 
-def _load_deliveries(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+def _load_deliveries(
+    spark: SparkSession, data_dir: str, folder: str
+) -> tuple[DataFrame, DataFrame]:
     return load_reports(read_table(spark, data_dir, "bureau_csv_lines"), f"{folder}/deliveries")

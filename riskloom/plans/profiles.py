@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.applications import EMPLOYER, INCOME, TABLE_NO
 from riskloom.features.balances import summarize_card_months
-from riskloom.features.matrix import applications_of, build_matrix
+from riskloom.features.matrix import applications_of, build_stages, learn_recipe
 from riskloom.features.pruning import model_inputs
 from riskloom.functions.arithmetic import difference
 from riskloom.operators.aggregate import count_rows_per_key
@@ -76,11 +76,19 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every feature of the full matrix, to find empty, constant and infinite ones."""
-    matrix = build_matrix(read_sources(spark, data_dir))
-    return profile_numbers(matrix, model_inputs(matrix)).select(
+    """Profile every feature of the full matrix, to find empty, constant and infinite ones.
+
+    The stages are profiled one by one, which spares the wide join. Applicants missing from a
+    summary would be null in the matrix, so nulls are whatever the other counts leave.
+    """
+    sources = read_sources(spark, data_dir)
+    applications, *summaries = build_stages(sources, learn_recipe(sources)).values()
+    applicants = applications_of(sources).select(APPLICANT)
+    parts = [applications, *(rows.join(applicants, APPLICANT) for rows in summaries)]
+    nulls = applicants.count() - F.col("infinite_count") - F.col("value_count")
+    return stack(profile_numbers(part, model_inputs(part)) for part in parts).select(
         F.col("column_name").alias("feature_name"),
-        F.col("missing_count").alias("null_count"),
+        nulls.alias("null_count"),
         "infinite_count",
         F.col("value_count").alias("finite_count"),
         "min_value",
@@ -93,7 +101,8 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count applicants and defaults by which histories they have."""
     sources = read_sources(spark, data_dir, [*APPLICATION_TABLES, *_COVERAGE_FLAGS.values()])
     histories = {flag: sources[name] for flag, name in _COVERAGE_FLAGS.items()}
-    applicants = attach(applications_of(sources), count_rows_per_key(histories, APPLICANT), APPLICANT)
+    history_rows = count_rows_per_key(histories, APPLICANT)
+    applicants = attach(applications_of(sources), history_rows, APPLICANT)
     return applicants.groupBy(*((F.zeroifnull(flag) > 0).alias(flag) for flag in histories)).agg(
         F.count("*").alias("applicants"),
         F.count(TARGET).alias("labelled"),

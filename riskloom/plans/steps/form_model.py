@@ -22,7 +22,9 @@ from riskloom.sources.tables import read_table
 from riskloom.storage import output_folder
 
 
-def form_model_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_model_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit one model, and describe each tree by its leaves, depth and first split."""
     nodes = boosted_tree_fit(spark, data_dir, output_dir)
     return nodes.groupBy("tree_no").agg(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from riskloom.features.applications import (
     CODED_COLUMNS,
-    INCOME,
     RATINGS,
     TABLE_NO,
     contact_flags,

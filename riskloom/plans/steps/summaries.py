@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.features.applications import EMPLOYER, INCOME
 from riskloom.features.balances import CARD_STATISTICS, LOAN_MONTH_STATISTICS
 from riskloom.features.bureau import MONTH_STATISTICS
-from riskloom.operators.aggregate import (
-    Block,
-    attach_summary,
-    category_shares,
-    for_each,
-    summarize,
-)
+from riskloom.operators.aggregate import Block, attach_summary, for_each, summarize
 from riskloom.operators.cleaning import column_mean, keep_value
 from riskloom.operators.columns import as_feature_rows, numeric_columns
 from riskloom.operators.encoding import learn_vocabulary
@@ -86,7 +80,7 @@ def mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's share of card months in every contract status, null included."""
     months = read_table(spark, data_dir, "credit_card_balance")
-    shares = category_shares(months, APPLICANT, learn_vocabulary(months), "cc")
+    shares = summarize(months, APPLICANT, Block("cc", shares=learn_vocabulary(months)))
     return as_feature_rows(shares, APPLICANT)
 
 
@@ -113,8 +107,8 @@ def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicants_with_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant with the loan and card month counts, which are null without a history."""
     counts = [
-        _per_applicant(spark, data_dir, "pos_cash_balance", Block("pos", {}, count=True)),
-        _per_applicant(spark, data_dir, "credit_card_balance", Block("cc", {}, count=True)),
+        _per_applicant(spark, data_dir, "pos_cash_balance", Block("pos", count=True)),
+        _per_applicant(spark, data_dir, "credit_card_balance", Block("cc", count=True)),
     ]
     applicants = read_applications(spark, data_dir).select(APPLICANT, TARGET)
     return attach_all(applicants, counts, APPLICANT)

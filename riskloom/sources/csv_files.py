@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from riskloom.functions.csv_fields import NULL_SPELLINGS, typed_value
+from riskloom.functions.lookups import pick
 from riskloom.functions.names import quoted
-from riskloom.operators.columns import melt, pick, text_columns
+from riskloom.operators.columns import melt, text_columns
 
 # Spark's defaults escape quotes with a backslash and trim text on writing.
 _DIALECT = {

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import start_spark
+from tests.helpers import AT_SCALE, settings, start_spark
 from tests.odd_tables import write_odd_tables
 
 
@@ -17,6 +17,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables, for the length of one test."""
+    with settings(spark, AT_SCALE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def supplied() -> str:
     """A folder of realistic tables with about 1,500 applicants."""

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.session import build_session
 
@@ -19,6 +20,10 @@ AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+LABELLED = """
+    SELECT sk_id_curr, target FROM application_train
+    WHERE target IS NOT NULL AND code_gender IS DISTINCT FROM 'XNA'"""
+
 
 def start_spark(scratch: Path) -> SparkSession:
     session = build_session(
@@ -107,6 +112,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of a result's rows that its fullest partition holds."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
