@@ -37,12 +37,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.folds,
         options.stratified,
         options.debug,
-        BoostingSettings(max_rounds=options.max_trees, patience=options.patience),
+        BoostingSettings(max_trees=options.max_trees, patience=options.patience),
     )
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    train_model(spark, options.input, options.model, BoostingSettings(max_rounds=options.trees))
+    train_model(spark, options.input, options.model, BoostingSettings(max_trees=options.trees))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--folds", type=int, default=FOLD_COUNT)
     run.add_argument("--stratified", action="store_true", help="keep the label mix in each fold")
     run.add_argument("--debug", action="store_true", help="cut the sources short; no submission")
-    run.add_argument("--max-trees", type=int, default=defaults.max_rounds)
+    run.add_argument("--max-trees", type=int, default=defaults.max_trees)
     run.add_argument("--patience", type=int, default=defaults.patience)
 
     train = command("train", "fit and save one model", _train, "input", "model")

@@ -11,15 +11,15 @@ from riskloom.functions.missing import ColumnOrName
 
 def pick(choices: Sequence[object], position: ColumnOrName, as_type: str = "string") -> Column:
     """The choice at a position counted from 0; null if there is none."""
-    return F.get(_constant_array(choices, as_type), position)
+    return F.get(constant_array(choices, as_type), position)
 
 
 def place_among(value: Column, choices: Sequence[str]) -> Column:
     """The place of a text value among the choices, from 0; -1 if it is null or not among them."""
-    found = F.array_position(_constant_array(choices, "string"), value)
+    found = F.array_position(constant_array(choices, "string"), value)
     return (F.zeroifnull(found) - 1).cast("int")
 
 
-def _constant_array(values: Sequence[object], element_type: str) -> Column:
-    # Spark folds this into a literal. `lit` would make a round trip to the JVM per element.
+def constant_array(values: Sequence[object], element_type: str) -> Column:
+    """An array literal, once Spark has folded it. `lit` would call the JVM for every element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -24,7 +24,7 @@ class BoostingSettings:
     """The limits and rates of boosting.
 
     Attributes:
-        max_rounds: The most trees that a model may have.
+        max_trees: The most trees that a model may have.
         patience: Validated training stops after this many trees without a better held-out AUC.
         learning_rate: The weight of every tree but the first, which MLlib always weighs fully.
         max_leaves: With `max_depth`, limits the size of a tree.
@@ -33,7 +33,7 @@ class BoostingSettings:
         min_leaf_rows: The fewest rows that a leaf may hold.
     """
 
-    max_rounds: int = 10_000
+    max_trees: int = 10_000
     patience: int = 200
     learning_rate: float = 0.02
     max_leaves: int = 34
@@ -69,7 +69,7 @@ class TreeModel:
         log_odds = 2 * vector_to_array(F.col(name))[1] + self.prior_log_odds
         return margins.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
-    def margins_by_round(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def margins_by_tree(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per example and `round_no`, whose `margin` ranks it as that many trees would."""
         # One row per leaf, so the settings bound its size.
         leaves = F.broadcast(self._leaf_table(vectors.sparkSession))
@@ -81,15 +81,16 @@ class TreeModel:
             *keep, (F.col("tree") + 1).alias("round_no"), F.sum("step").over(so_far).alias("margin")
         )
 
-    def cut(self, rounds: int) -> "TreeModel":
+    def cut(self, tree_count: int) -> "TreeModel":
         """The model made of the first trees only."""
-        if rounds >= self.trees.getNumTrees:
+        if tree_count >= self.trees.getNumTrees:
             return self
         # MLlib offers this constructor to JVM callers only.
         whole = self.trees._java_obj
         jvm = SparkSession.active()._jvm
+        trees, weights = whole.trees()[:tree_count], whole.treeWeights()[:tree_count]
         shortened = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], whole.numFeatures()
+            whole.uid(), trees, weights, whole.numFeatures()
         )
         return replace(self, trees=self.trees._copyValues(GBTClassificationModel(shortened)))
 
@@ -133,7 +134,7 @@ class TreeModel:
 
 
 def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
-    """Fit `max_rounds` trees on the labelled examples.
+    """Fit `max_trees` trees on the labelled examples.
 
     MLlib starts from even odds and, at a low learning rate, would spend hundreds of trees on
     reaching the base rate. So the two labels are weighted equally and the true odds are added
@@ -149,7 +150,7 @@ def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
         featuresCol=VECTOR,
         labelCol=TARGET,
         weightCol="weight",
-        maxIter=settings.max_rounds,
+        maxIter=settings.max_trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
         featureSubsetStrategy=str(float(settings.feature_share)),

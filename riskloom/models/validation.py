@@ -28,7 +28,7 @@ class FoldFit:
     """A fold's model, cut to its best tree, and the AUC after each tree up to the stop."""
 
     model: TreeModel
-    best_round: int
+    kept_trees: int
     valid_auc: Curve
     train_auc: Curve
 
@@ -56,13 +56,13 @@ def fit_fold(
     training, held_out = split_fold(examples.rows, fold)
     judged = examples.rows.where(F.col(FOLD).isNotNull()) if track_training else held_out
     judged = judged.withColumn("held_out", F.col(FOLD) == fold)
-    rounds = settings.patience
+    tree_count = settings.patience
     while True:
-        rounds = min(2 * rounds, settings.max_rounds)
-        model = fit_trees(replace(examples, rows=training), replace(settings, max_rounds=rounds))
-        curves = _curves(model, judged, rounds)
+        tree_count = min(2 * tree_count, settings.max_trees)
+        model = fit_trees(replace(examples, rows=training), replace(settings, max_trees=tree_count))
+        curves = _curves(model, judged, tree_count)
         best, stop = early_stop(curves[True], settings.patience)
-        if stop or rounds == settings.max_rounds:
+        if stop or tree_count == settings.max_trees:
             return FoldFit(model.cut(best), best, curves[True][:stop], curves[False][:stop])
 
 
@@ -99,7 +99,7 @@ class CrossValidation:
     def curves(self) -> DataFrame:
         """The AUC after each tree of each fold. `train_auc` is null unless it was tracked."""
         points = [
-            (fold, round_no, *aucs, round_no == fit.best_round)
+            (fold, round_no, *aucs, round_no == fit.kept_trees)
             for fold, fit in self.fits.items()
             for round_no, aucs in enumerate(zip(fit.train_auc, fit.valid_auc), start=1)
         ]
@@ -148,10 +148,10 @@ def pooled_auc(scores: DataFrame) -> tuple[int, float | None]:
     return pooled.positives + pooled.negatives, pooled.auc
 
 
-def _curves(model: TreeModel, judged: DataFrame, rounds: int) -> dict[bool, Curve]:
+def _curves(model: TreeModel, judged: DataFrame, tree_count: int) -> dict[bool, Curve]:
     """The AUC after each tree, keyed by whether the rows were held out."""
-    margins = model.margins_by_round(judged, [TARGET, "held_out"])
-    curves = {True: [None] * rounds, False: [None] * rounds}
+    margins = model.margins_by_tree(judged, [TARGET, "held_out"])
+    curves = {True: [None] * tree_count, False: [None] * tree_count}
     for point in roc_auc(margins, TARGET, "margin", ["held_out", "round_no"]).collect():
         curves[point.held_out][point.round_no - 1] = point.auc
     return curves

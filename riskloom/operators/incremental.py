@@ -80,14 +80,13 @@ class StoredSummary:
         if load_no in finished:
             return
         keyed = rows.where(F.col(self._key).isNotNull())
-        touched = self._moments_of(keyed)
-        if finished:
-            touched = self._merge_with_stored(checkpointed(touched))
+        new = checkpointed(self._moments_of(keyed))
+        touched = self._merge_with_stored(new) if finished else new
         for column, seen in self._values.items():
             values = keyed.select(self._key, number(quoted(column)).alias("value"))
             seen.upsert(values.dropna().distinct(), load_no)
-            counts = seen.read().groupBy(self._key).agg(F.count("*").alias(f"{column}_distinct"))
-            touched = attach(touched, counts, self._key)
+            distinct = F.count("*").alias(f"{column}_distinct")
+            touched = attach(touched, seen.lookup(new).groupBy(self._key).agg(distinct), self._key)
         self._moments.upsert(touched.withColumn(LAST_LOAD, F.lit(load_no)), load_no)
 
     def read(self) -> DataFrame:

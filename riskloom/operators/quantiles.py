@@ -1,18 +1,12 @@
-"""Exact and approximate medians, percentiles and ranks."""
-
-from collections.abc import Sequence
+"""Exact medians and ranks within groups of any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.lookups import pick
 from riskloom.functions.missing import number
 from riskloom.operators.joins import join_many_to_one
 from riskloom.operators.ordering import with_running_totals
 
-# An approximate percentile is off by at most one part in this many of the values.
-SKETCH_ACCURACY = 10_000
-
 
 def group_median(rows: DataFrame, by: str, column: str) -> DataFrame:
     """The exact `median` per non-null group, averaging the middle pair.
@@ -50,39 +44,3 @@ def with_relative_rank(rows: DataFrame, by: str, column: str, name: str) -> Data
         by, column, (mean_rank / F.col("n_total")).alias(name)
     )
     return join_many_to_one(rows, ranks, [by, column])
-
-
-def approx_group_median(rows: DataFrame, by: str, column: str) -> DataFrame:
-    """`value_count` and an approximate `median` per non-null group, from one pass."""
-    value = number(column)
-    return (
-        rows.where(F.col(by).isNotNull())
-        .groupBy(by)
-        .agg(
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median"),
-        )
-    )
-
-
-def approx_percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Approximate percentiles 1 to 99 of several columns, from one pass over all of them."""
-    shares = F.lit([percent / 100 for percent in range(1, 100)])
-    sketches = [
-        F.struct(
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("quantiles"),
-        )
-        for value in map(number, columns)
-    ]
-    return (
-        rows.agg(F.array(*sketches).alias("sketches"))
-        .select(F.posexplode("sketches").alias("column_no", "sketch"))
-        .withColumn("percentile_no", F.explode(F.sequence(F.lit(1), F.lit(99))))
-        .select(
-            pick(columns, "column_no").alias("measure_name"),
-            "percentile_no",
-            "sketch.value_count",
-            F.get("sketch.quantiles", F.col("percentile_no") - 1).alias("quantile_value"),
-        )
-    )

@@ -19,14 +19,12 @@ from riskloom.operators.ordering import (
     with_row_number,
     with_running_totals,
 )
-from riskloom.operators.quantiles import SKETCH_ACCURACY
+from riskloom.operators.sketches import RANK_ERROR, STAND_INS, stand_in_values
 
 _CLASSES = ("positives", "negatives")
 
-# Standing in for a class by this many evenly spaced quantiles moves its distribution function, and
-# so the AUC, by at most half a step plus the sketch's own error. Both classes are replaced.
-_QUANTILES_PER_CLASS = 250
-APPROX_AUC_ERROR = 2 * (0.5 / _QUANTILES_PER_CLASS + 1 / SKETCH_ACCURACY)
+# Replacing a class by stand-in values moves the AUC by at most their rank error, and both are.
+APPROX_AUC_ERROR = 2 * RANK_ERROR
 
 
 def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -50,18 +48,12 @@ def auc_of_columns(rows: DataFrame, label: str, columns: Sequence[str]) -> DataF
 
 def approx_roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """An `auc` from one pass and no sort, with bounds `auc_low` and `auc_high` on the exact one."""
-    shares = F.lit([(step + 0.5) / _QUANTILES_PER_CLASS for step in range(_QUANTILES_PER_CLASS)])
-    sketches = rows.groupBy(*by, label).agg(
-        F.count(number(score)).alias("n"),
-        F.percentile_approx(number(score), shares, SKETCH_ACCURACY).alias("quantiles"),
-    )
-    stand_ins = sketches.select(*by, label, "n", F.explode_outer("quantiles").alias("score"))
-    weight = F.col("n") / _QUANTILES_PER_CLASS
-    totals = _count_wins(_count_per_score(stand_ins, label, "score", by, weight), by)
+    stand_ins = stand_in_values(rows, [score], [*by, label])
+    totals = _count_wins(_count_per_score(stand_ins, label, "value", by, F.col("weight")), by)
     auc = _share_of_wins()
     return totals.select(
         *by,
-        *(F.round(name).cast("bigint").alias(name) for name in _CLASSES),
+        *(F.expr(f"{name} DIV {STAND_INS} AS {name}") for name in _CLASSES),
         _within_unit_range(auc).alias("auc"),
         _within_unit_range(auc - APPROX_AUC_ERROR).alias("auc_low"),
         _within_unit_range(auc + APPROX_AUC_ERROR).alias("auc_high"),

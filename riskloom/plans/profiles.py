@@ -13,8 +13,9 @@ from riskloom.operators.cleaning import stack, stack_tagged
 from riskloom.operators.columns import numeric_columns, text_columns
 from riskloom.operators.correlation import correlate_columns
 from riskloom.operators.joins import attach
-from riskloom.operators.profiling import audit_link, estimate_distinct, per_level, profile_numbers
-from riskloom.operators.quantiles import approx_group_median, approx_percentiles, group_median
+from riskloom.operators.profiling import audit_link, per_level, profile_numbers
+from riskloom.operators.quantiles import group_median
+from riskloom.operators.sketches import approx_group_median, approx_percentiles, estimate_distinct
 from riskloom.plans.inputs import read_applications, read_labelled
 from riskloom.sources.schemas import (
     APPLICANT,

@@ -43,11 +43,11 @@ def read_csv(
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read every column as text, with the usual spellings of "no value" as null.
 
-    All the files of a folder must have the same header. `multiline` allows line breaks inside
-    quoted fields, but then each file is read by a single task.
+    All the files of a folder must have the same header, and every line as many fields.
+    `multiline` allows line breaks inside quoted fields, but then each file is read by one task.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    rows = reader.csv(path)
+    rows = reader.csv(path, mode="FAILFAST")
     spellings = ", ".join(f"'{spelling}'" for spelling in NULL_SPELLINGS)
     return rows.selectExpr(
         *(f"IF({c} IN ({spellings}), NULL, {c}) AS {c.lower()}" for c in map(quoted, rows.columns))

@@ -59,9 +59,9 @@ class KeyedTable:
         return rows.drop(VERSION)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. Other rows are skipped before the merge."""
-        stored = self._open(self._live())
-        found = stored.join(wanted.select(*self._keys), self._keys, "left_semi")
+        """The current rows that match a row of `wanted` in the key columns that it has."""
+        keys = [key for key in self._keys if key in wanted.columns]
+        found = self._open(self._live()).join(wanted.select(*keys), keys, "left_semi")
         return self._newest(found).drop(VERSION)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

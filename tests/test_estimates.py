@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 
 from riskloom.operators.correlation import correlate_columns
-from riskloom.operators.profiling import estimate_distinct
-from riskloom.operators.quantiles import approx_percentiles
+from riskloom.operators.sketches import RANK_ERROR, approx_percentiles, estimate_distinct
 from riskloom.plans.profiles import (
     approx_distinct_counts,
     approx_income_median,
@@ -51,6 +50,14 @@ def test_payment_percentiles_are_off_by_under_a_tenth_of_a_percent(spark, data_d
             assert 100 * np.mean(values < quantile) <= percentile + 0.1
 
 
+def test_percentiles_hold_when_many_tasks_see_different_values(spark):
+    rows = spark.range(0, 1_000_000, numPartitions=150).where("id < 200000 OR id % 8 = 0")
+    values = np.array([x for x in range(1_000_000) if x < 200_000 or x % 8 == 0])
+    for _, percentile, count, quantile in approx_percentiles(rows, ["id"]).collect():
+        assert count == len(values)
+        assert np.mean(values <= quantile) == pytest.approx(percentile / 100, abs=RANK_ERROR)
+
+
 def test_a_measure_without_values_still_has_its_percentile_rows(spark):
     rows = approx_percentiles(spark.range(3).selectExpr("double('NaN') AS x"), ["x"])
     assert_same_rows(rows, [("x", percentile, 0, None) for percentile in range(1, 100)])

@@ -23,7 +23,7 @@ from riskloom.models.validation import auc_report, cross_validate, early_stop, f
 from riskloom.storage import small_table
 from tests.helpers import assert_same_rows, pairwise_auc, read_csv_parts
 
-SMALL = BoostingSettings(max_rounds=4, max_leaves=8, min_leaf_rows=20, learning_rate=0.3)
+SMALL = BoostingSettings(max_trees=4, max_leaves=8, min_leaf_rows=20, learning_rate=0.3)
 FEATURES = ("signal", "gap", "noise", "constant", "empty")
 
 
@@ -104,7 +104,7 @@ def test_labelled_rows_get_their_own_folds_model_and_others_the_mean(validation,
 
 def test_a_folds_model_never_sees_its_held_out_labels(examples, matrix):
     flipped = examples.rows.withColumn("target", F.expr("IF(fold = 1, 1 - target, target)"))
-    one_tree = replace(SMALL, max_rounds=1)
+    one_tree = replace(SMALL, max_trees=1)
     fits = [fit_fold(e, 1, one_tree) for e in (examples, replace(examples, rows=flipped))]
     original, changed = (probabilities(fit.model, matrix) for fit in fits)
     assert original == pytest.approx(changed)
@@ -121,9 +121,9 @@ def test_reported_aucs_equal_counting_all_pairs(validation):
 
 def test_each_point_of_a_curve_is_the_auc_of_the_model_cut_there(validation, examples, matrix):
     rows, fit = examples.rows.drop("features").collect(), validation.fits[2]
-    assert fit.model.trees.getNumTrees == fit.best_round
-    assert fit.valid_auc[fit.best_round - 1] == max(fit.valid_auc)
-    for trees in range(1, fit.best_round + 1):
+    assert fit.model.trees.getNumTrees == fit.kept_trees
+    assert fit.valid_auc[fit.kept_trees - 1] == max(fit.valid_auc)
+    for trees in range(1, fit.kept_trees + 1):
         scores = probabilities(fit.model.cut(trees), matrix)
         for curve, held_out in ((fit.valid_auc, True), (fit.train_auc, False)):
             own = [row for row in rows if row.fold and (row.fold == 2) == held_out]
@@ -132,12 +132,12 @@ def test_each_point_of_a_curve_is_the_auc_of_the_model_cut_there(validation, exa
 
 
 def test_training_stops_long_before_a_high_limit(examples):
-    fit = fit_fold(examples, 1, replace(SMALL, max_rounds=10_000, patience=2))
-    assert len(fit.valid_auc) == fit.best_round + 2
+    fit = fit_fold(examples, 1, replace(SMALL, max_trees=10_000, patience=2))
+    assert len(fit.valid_auc) == fit.kept_trees + 2
 
 
 def test_a_longer_model_starts_with_the_trees_of_a_shorter_one(model, examples, matrix):
-    shorter = fit_trees(examples, replace(SMALL, max_rounds=2))
+    shorter = fit_trees(examples, replace(SMALL, max_trees=2))
     assert probabilities(model.cut(2), matrix) == pytest.approx(probabilities(shorter, matrix))
 
 
@@ -212,7 +212,7 @@ def test_elimination_removes_what_no_fold_uses(examples, tmp_path):
 
 
 def test_the_search_prefers_trees_that_can_use_both_signals(examples):
-    rows = search_settings(examples, replace(SMALL, max_rounds=1), [8, 2], [0.1, 0.02]).collect()
+    rows = search_settings(examples, replace(SMALL, max_trees=1), [8, 2], [0.1, 0.02]).collect()
     assert [row.scored_rows for row in rows] == [1500] * 4
     assert [row[:2] for row in rows if row.is_best] == [(8, 0.02)]
 
@@ -220,7 +220,7 @@ def test_the_search_prefers_trees_that_can_use_both_signals(examples):
 def test_three_rows_of_one_label_still_train(matrix):
     few = matrix.where("target = 0").limit(3)
     validation = cross_validate(prepare_examples(few, FoldPlan(stratified=True)), SMALL)
-    assert [fit.best_round for fit in validation.fits.values()] == [1] * 5
+    assert [fit.kept_trees for fit in validation.fits.values()] == [1] * 5
     assert all(0 < row.probability < 0.5 for row in validation.scores().collect())
 
 

@@ -16,7 +16,7 @@ from riskloom.plans.runs import run_default_risk, score_applicants
 from riskloom.plans.steps import form_model
 from tests.helpers import LABELLED, assert_same_rows, duck_rows, pairwise_auc, read_csv_parts
 
-TINY = BoostingSettings(max_rounds=2, min_leaf_rows=5)
+TINY = BoostingSettings(max_trees=2, min_leaf_rows=5)
 
 UNLABELLED = """
     SELECT sk_id_curr, ext_source_2
