@@ -18,10 +18,10 @@ from riskloom.features.bureau import summarize_credits, summarize_months
 from riskloom.features.payments import summarize_payments
 from riskloom.features.previous import summarize_previous
 from riskloom.features.vocabularies import ENCODINGS, learn_vocabularies
-from riskloom.operators.cleaning import split_by_label
+from riskloom.operators.cleaning import split_by_label, stack_tagged
 from riskloom.operators.encoding import Encoding, Vocabulary
 from riskloom.operators.joins import attach_all
-from riskloom.operators.profiling import table_shapes
+from riskloom.operators.profiling import table_shape
 from riskloom.session import concurrently
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, HISTORY_TABLES, TARGET
 from riskloom.sources.tables import Sources
@@ -105,14 +105,21 @@ def build_matrix(sources: Sources, recipe: FeatureRecipe | None = None) -> DataF
 
 
 def describe_stages(
-    sources: Sources, stages: Mapping[str, DataFrame], matrix: DataFrame
+    sources: Sources, stages: Mapping[str, DataFrame], pruned: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Row and column counts of the application tables, the stages and the matrix's two halves.
+    """Row and column counts of the application tables, the stages and the pruned matrix's halves.
 
-    A history summary's key is not counted, as it adds no column to the matrix.
+    A history summary's key is not counted, as it adds no column to the matrix. The matrix has
+    one row per cleaned application, so its rows are counted without building it.
     """
-    inputs = {name: sources[name] for name in APPLICATION_TABLES if name in sources}
-    features = {name: rows.drop(APPLICANT) for name, rows in stages.items()}
-    halves = dict(zip(("labelled", "unlabelled"), split_by_label(matrix, TARGET)))
-    tables = {**inputs, **features, "application": stages["application"], **halves}
-    return table_shapes(tables, "stage_name")
+    applications = applications_of(sources)
+    matrix_width = 1 + sum(len(rows.columns) - 1 for rows in pruned.values())
+    shapes = {name: table_shape(sources[name]) for name in APPLICATION_TABLES}
+    for name, rows in stages.items():
+        if name == "application":
+            shapes[name] = table_shape(applications, len(rows.columns))
+        else:
+            shapes[name] = table_shape(rows, len(rows.columns) - 1)
+    for name, half in zip(("labelled", "unlabelled"), split_by_label(applications, TARGET)):
+        shapes[name] = table_shape(half, matrix_width)
+    return stack_tagged(shapes, "stage_name")

@@ -7,17 +7,21 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.examples import VECTOR, Examples, GapFills, feature_vector
 from riskloom.operators.cleaning import split_by_label
 from riskloom.operators.folds import SEED
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.storage import exists, read_json, small_table, write_json
+from riskloom.storage import exists, read_json, write_json
 
 PROBABILITY = "probability"
 
+# MLlib's two raw outputs. Spark computes only the one that a query goes on to use.
+_MARGINS = "_margins"
+_LEAVES = "_leaves"
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -43,6 +47,10 @@ class BoostingSettings:
     min_leaf_rows: int = 158
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.max_trees, self.patience) < 1 or self.max_leaves < 2:
+            raise ValueError("Boosting needs at least one tree, two leaves and a patience of one")
+
     @property
     def depth(self) -> int:
         """MLlib grows trees level by level, so the leaf limit has to become a depth limit."""
@@ -65,21 +73,24 @@ class TreeModel:
 
     def with_probability(self, vectors: DataFrame, name: str = PROBABILITY) -> DataFrame:
         """Add the default probability to rows that already have their feature vector."""
-        margins = self._transform(vectors, rawPredictionCol=name)
-        log_odds = 2 * vector_to_array(F.col(name))[1] + self.prior_log_odds
-        return margins.withColumn(name, 1 / (1 + F.exp(-log_odds)))
-
-    def margins_by_tree(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per example and `round_no`, whose `margin` ranks it as that many trees would."""
-        # One row per leaf, so the settings bound its size.
-        leaves = F.broadcast(self._leaf_table(vectors.sparkSession))
-        paths = self._transform(vectors, leafCol="leaves").select(APPLICANT, *keep, "leaves")
-        reached = F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>"))
-        steps = paths.repartition(APPLICANT).select(APPLICANT, *keep, reached.alias("tree", "leaf"))
-        so_far = Window.partitionBy(APPLICANT).orderBy("tree")
-        return steps.join(leaves, ["tree", "leaf"]).select(
-            *keep, (F.col("tree") + 1).alias("round_no"), F.sum("step").over(so_far).alias("margin")
-        )
+        log_odds = 2 * vector_to_array(F.col(_MARGINS))[1] + self.prior_log_odds
+        probability = 1 / (1 + F.exp(-log_odds))
+        return self.trees.transform(vectors).withColumn(name, probability).drop(_MARGINS, _LEAVES)
+
+    def with_leaves(self, vectors: DataFrame) -> DataFrame:
+        """Add `leaves`, the number of the leaf that the row reaches in each tree."""
+        leaves = vector_to_array(F.col(_LEAVES)).cast("array<int>")
+        return self.trees.transform(vectors).withColumn("leaves", leaves).drop(_MARGINS, _LEAVES)
+
+    def leaf_steps(self) -> list[tuple[int, int, float]]:
+        """The tree and leaf number of every leaf, both from 0, and what it adds to the margin."""
+        # MLlib prints a tree's leaves in the order in which it numbers them.
+        printed = re.split(r"^ *Tree \d+", self.trees.toDebugString, flags=re.MULTILINE)[1:]
+        return [
+            (tree, leaf, weight * float(value))
+            for tree, (text, weight) in enumerate(zip(printed, self.trees.treeWeights, strict=True))
+            for leaf, value in enumerate(re.findall(r"Predict: (\S+)", text))
+        ]
 
     def cut(self, tree_count: int) -> "TreeModel":
         """The model made of the first trees only."""
@@ -117,21 +128,6 @@ class TreeModel:
         trees = GBTClassificationModel.load(f"{path}/trees")
         return cls(trees, inputs["features"], GapFills(**inputs["fills"]), inputs["prior_log_odds"])
 
-    def _transform(self, vectors: DataFrame, **wanted: str) -> DataFrame:
-        outputs = {"rawPredictionCol": "", "probabilityCol": "", "predictionCol": "", **wanted}
-        params = {self.trees.getParam(param): column for param, column in outputs.items()}
-        return self.trees.transform(vectors, params)
-
-    def _leaf_table(self, spark: SparkSession) -> DataFrame:
-        """What each leaf adds to the margin. MLlib prints leaves in the order it numbers them."""
-        printed = re.split(r"^ *Tree \d+", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        leaves = [
-            (tree, leaf, weight * float(value))
-            for tree, (text, weight) in enumerate(zip(printed, self.trees.treeWeights, strict=True))
-            for leaf, value in enumerate(re.findall(r"Predict: (\S+)", text))
-        ]
-        return small_table(spark, leaves, "tree int, leaf int, step double")
-
 
 def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
     """Fit `max_trees` trees on the labelled examples.
@@ -150,6 +146,8 @@ def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
         featuresCol=VECTOR,
         labelCol=TARGET,
         weightCol="weight",
+        leafCol=_LEAVES,
+        predictionCol="",
         maxIter=settings.max_trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
@@ -158,4 +156,5 @@ def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
+    learner.setRawPredictionCol(_MARGINS).setProbabilityCol("")
     return TreeModel(learner.fit(weighted), examples.features, examples.fills, math.log(odds))

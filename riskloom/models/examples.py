@@ -56,10 +56,6 @@ class Examples:
     folds: Sequence[int] = ()
     fills: GapFills = GapFills()
 
-    def where(self, condition: Column) -> "Examples":
-        """The examples that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
-
     def with_features(self, features: Sequence[str]) -> "Examples":
         """The same rows and folds with only some of the features."""
         places = {feature: place for place, feature in enumerate(self.features)}

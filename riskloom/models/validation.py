@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.rowwise import row_mean, row_std
 from riskloom.models.boosting import PROBABILITY, BoostingSettings, TreeModel, fit_trees
 from riskloom.models.examples import Examples
-from riskloom.operators.cleaning import split_by_label
+from riskloom.operators.cleaning import split_by_label, stack_tagged
 from riskloom.operators.columns import melt
 from riskloom.operators.folds import FOLD, split_fold
 from riskloom.operators.roc import roc_auc
@@ -44,28 +44,6 @@ def early_stop(curve: Curve, patience: int) -> tuple[int, int | None]:
     return best, None
 
 
-def fit_fold(
-    examples: Examples, fold: int, settings: BoostingSettings, track_training: bool = False
-) -> FoldFit:
-    """Train on the other folds until the held-out AUC stops improving, and keep the best trees.
-
-    MLlib can neither watch AUC nor resume a model. So a short model is fitted and judged tree by
-    tree, and only if it is still improving is a twice longer one fitted. The seed makes that one
-    start with the same trees, and all the shorter attempts together cost less than it does.
-    """
-    training, held_out = split_fold(examples.rows, fold)
-    judged = examples.rows.where(F.col(FOLD).isNotNull()) if track_training else held_out
-    judged = judged.withColumn("held_out", F.col(FOLD) == fold)
-    tree_count = settings.patience
-    while True:
-        tree_count = min(2 * tree_count, settings.max_trees)
-        model = fit_trees(replace(examples, rows=training), replace(settings, max_trees=tree_count))
-        curves = _curves(model, judged, tree_count)
-        best, stop = early_stop(curves[True], settings.patience)
-        if stop or tree_count == settings.max_trees:
-            return FoldFit(model.cut(best), best, curves[True][:stop], curves[False][:stop])
-
-
 @dataclass(frozen=True)
 class CrossValidation:
     """The examples and each fold's fit."""
@@ -123,15 +101,29 @@ class CrossValidation:
 def cross_validate(
     examples: Examples, settings: BoostingSettings, track_training: bool = False
 ) -> CrossValidation:
-    """Fit all the folds side by side. `track_training` also measures AUC on the training rows."""
+    """Train each fold's model until its held-out AUC stops improving, and keep the best trees.
+
+    MLlib can neither watch AUC nor resume a model. So short models are fitted side by side and
+    judged tree by tree, and a fold that is still improving is fitted again twice as long. The
+    seed makes that model start with the same trees, and doubling keeps the total work within a
+    small multiple of the last fit. `track_training` also measures AUC on the training rows.
+    """
     if not examples.folds:
         raise ValueError("Prepare the examples with a FoldPlan to cross-validate them")
-    fits = concurrently(
-        examples.rows.sparkSession,
-        lambda fold: fit_fold(examples, fold, settings, track_training),
-        examples.folds,
-    )
-    return CrossValidation(examples, dict(zip(examples.folds, fits)))
+    fits, tree_count = {}, settings.patience
+    while pending := [fold for fold in examples.folds if fold not in fits]:
+        tree_count = min(2 * tree_count, settings.max_trees)
+        models = _fit_folds(examples, pending, replace(settings, max_trees=tree_count))
+        aucs = _auc_after_each_tree(examples.rows, models, track_training)
+        for fold, model in models.items():
+            valid, train = (
+                [aucs.get((fold, held_out, tree)) for tree in range(tree_count)]
+                for held_out in (True, False)
+            )
+            best, stop = early_stop(valid, settings.patience)
+            if stop or tree_count == settings.max_trees:
+                fits[fold] = FoldFit(model.cut(best), best, valid[:stop], train[:stop])
+    return CrossValidation(examples, {fold: fits[fold] for fold in examples.folds})
 
 
 def auc_report(scores: DataFrame) -> DataFrame:
@@ -148,10 +140,41 @@ def pooled_auc(scores: DataFrame) -> tuple[int, float | None]:
     return pooled.positives + pooled.negatives, pooled.auc
 
 
-def _curves(model: TreeModel, judged: DataFrame, tree_count: int) -> dict[bool, Curve]:
-    """The AUC after each tree, keyed by whether the rows were held out."""
-    margins = model.margins_by_tree(judged, [TARGET, "held_out"])
-    curves = {True: [None] * tree_count, False: [None] * tree_count}
-    for point in roc_auc(margins, TARGET, "margin", ["held_out", "round_no"]).collect():
-        curves[point.held_out][point.round_no - 1] = point.auc
-    return curves
+def _fit_folds(
+    examples: Examples, folds: Sequence[int], settings: BoostingSettings
+) -> dict[int, TreeModel]:
+    def fit(fold: int) -> TreeModel:
+        training, _ = split_fold(examples.rows, fold)
+        return fit_trees(replace(examples, rows=training), settings)
+
+    return dict(zip(folds, concurrently(examples.rows.sparkSession, fit, folds)))
+
+
+def _auc_after_each_tree(
+    rows: DataFrame, models: Mapping[int, TreeModel], track_training: bool
+) -> dict[tuple[int, bool, int], float | None]:
+    """The AUC by fold, whether the rows were held out, and last tree (from 0), in one query.
+
+    Each model is applied once. A running sum over the leaves that a row reaches then gives the
+    row's margin after every tree.
+    """
+
+    def paths(fold: int) -> DataFrame:
+        held_out = F.col(FOLD) == fold
+        judged = rows.where(held_out.isNotNull() if track_training else held_out)
+        reached = models[fold].with_leaves(judged)
+        return reached.select(APPLICANT, TARGET, held_out.alias("held_out"), "leaves")
+
+    # One row per leaf, so the settings bound the size of this broadcast and of the result.
+    leaves = [(fold, *leaf) for fold, model in models.items() for leaf in model.leaf_steps()]
+    steps = small_table(rows.sparkSession, leaves, f"{FOLD} int, tree int, leaf int, step double")
+    so_far = Window.partitionBy(APPLICANT, FOLD).orderBy("tree")
+    margins = (
+        stack_tagged({fold: paths(fold) for fold in models}, FOLD)
+        .repartition(APPLICANT)
+        .selectExpr("* EXCEPT (leaves)", "posexplode_outer(leaves) AS (tree, leaf)")
+        .join(F.broadcast(steps), [FOLD, "tree", "leaf"])
+        .withColumn("margin", F.sum("step").over(so_far))
+    )
+    points = roc_auc(margins, TARGET, "margin", [FOLD, "held_out", "tree"]).collect()
+    return {(point[FOLD], point.held_out, point.tree): point.auc for point in points}

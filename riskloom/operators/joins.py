@@ -33,7 +33,7 @@ def attach_all(rows: DataFrame, summaries: Iterable[DataFrame], key: str) -> Dat
     """
     parts = {f"_table_{n}": table for n, table in enumerate([rows, *summaries])}
     packed = [
-        table.select(key, F.struct(*(quoted(c) for c in table.columns if c != key)).alias(name))
+        table.selectExpr(key, f"struct(* EXCEPT ({key})) AS {name}")
         for name, table in parts.items()
     ]
     joined = reduce(lambda left, right: attach(left, right, key), packed)

@@ -42,13 +42,13 @@ from riskloom.features.pruning import prune_stages, pruning_report
 from riskloom.features.vocabularies import learn_vocabularies, vocabulary_of
 from riskloom.functions.names import feature_names
 from riskloom.operators.aggregate import Block, attach_summary, count_rows_per_key
-from riskloom.operators.columns import select_columns
-from riskloom.operators.encoding import Vocabulary, indicator_names
+from riskloom.operators.columns import drop_columns
+from riskloom.operators.encoding import Vocabulary, indicator_name
 from riskloom.operators.incremental import StoredSummary
 from riskloom.operators.profiling import table_shapes
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LOAD_DAY, LOAN, TARGET
 from riskloom.sources.tables import read_sources, read_table
-from riskloom.storage import output_folder, write_split, write_table
+from riskloom.storage import output_folder, write_json, write_split, write_table
 
 log = logging.getLogger(__name__)
 
@@ -85,15 +85,16 @@ def application_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stack and clean the applications, derive sixteen features and encode the categories."""
+    folder = output_folder(spark, output_dir)
     sources = read_sources(spark, data_dir, APPLICATION_TABLES)
-    for shape in table_shapes(sources).collect():
-        log.info("%s has %d rows", shape.table_name, shape.row_count)
+    row_counts = {shape.table_name: shape.row_count for shape in table_shapes(sources).collect()}
+    log.info("Application rows: %s", row_counts)
+    write_json(spark, row_counts, f"{folder}/application_rows.json")
     recipe = learn_recipe(sources)
     features = build_application_features(
         applications_of(sources), recipe.statistics, recipe.vocabularies["application"]
     )
-    written = write_table(features, f"{output_folder(spark, output_dir)}/application_features")
-    return written.select(*_APPLICATION_REPORT)
+    return write_table(features, f"{folder}/application_features").select(*_APPLICATION_REPORT)
 
 
 def apply_saved_statistics(
@@ -179,7 +180,7 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = read_sources(spark, data_dir)
     stages = build_stages(sources, learn_recipe(sources))
     pruned = prune_stages(stages, read_table(spark, data_dir, "feature_drop_list"))
-    return describe_stages(sources, stages, join_stages(pruned))
+    return describe_stages(sources, stages, pruned)
 
 
 def installment_features_refresh(
@@ -277,6 +278,7 @@ def _write_summary(
 
 
 def _without_level_features(table: DataFrame, vocabularies: Iterable[Vocabulary]) -> DataFrame:
-    indicators = [name for vocabulary in vocabularies for name in indicator_names(vocabulary)]
+    """Leave out the features that are named after a category column and one of its levels."""
+    stems = [indicator_name(column, "") for vocabulary in vocabularies for column in vocabulary]
     names = feature_names(table).values()
-    return select_columns(table, [n for n in names if not any(i in n for i in indicators)])
+    return drop_columns(table, [name for name in names if any(stem in name for stem in stems)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.applications import labelled_applications
 from riskloom.features.matrix import applications_of
-from riskloom.operators.blending import usable_scores
+from riskloom.operators.blending import SCORE, usable_scores
 from riskloom.operators.joins import join_many_to_one
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, TARGET
 from riskloom.sources.tables import read_sources, read_table
@@ -27,7 +27,8 @@ def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(APPLICANT, TARGET).where(F.col(TARGET).isNotNull())
 
 
-def read_judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outside models' usable validation scores, each beside the applicant's outcome."""
+def read_judged_scores(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
+    """The outside models' usable validation scores and their `groups`, beside the outcome."""
     scores = usable_scores(read_table(spark, data_dir, "holdout_scores"), APPLICANT)
-    return join_many_to_one(scores, read_outcomes(spark, data_dir), APPLICANT)
+    wanted = scores.select(APPLICANT, *groups, SCORE)
+    return join_many_to_one(wanted, read_outcomes(spark, data_dir), APPLICANT)

@@ -123,7 +123,7 @@ def applicants_with_employer_median(spark: SparkSession, data_dir: str) -> DataF
 
 def scores_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable validation score with its label attached by key, never by row position."""
-    return read_judged_scores(spark, data_dir)
+    return read_judged_scores(spark, data_dir, "model_name", "fold")
 
 
 def months_of_active_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,10 @@ def start_upserts(
     interval: str | None = None,
     to_changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Store each batch's changed rows under its batch number, so a replayed batch counts once."""
+    """Store each batch's changed rows under its batch number, so a replayed batch counts once.
+
+    The numbers come from the checkpoint, so it and the table have to be kept or reset together.
+    """
 
     def store(batch: DataFrame, batch_no: int) -> None:
         if batch_no in table.versions():

@@ -19,7 +19,7 @@ from riskloom.models.importance import (
     write_ranking,
 )
 from riskloom.models.selection import eliminate_features, search_settings
-from riskloom.models.validation import auc_report, cross_validate, early_stop, fit_fold
+from riskloom.models.validation import auc_report, cross_validate, early_stop
 from riskloom.storage import small_table
 from tests.helpers import assert_same_rows, pairwise_auc, read_csv_parts
 
@@ -105,7 +105,8 @@ def test_labelled_rows_get_their_own_folds_model_and_others_the_mean(validation,
 def test_a_folds_model_never_sees_its_held_out_labels(examples, matrix):
     flipped = examples.rows.withColumn("target", F.expr("IF(fold = 1, 1 - target, target)"))
     one_tree = replace(SMALL, max_trees=1)
-    fits = [fit_fold(e, 1, one_tree) for e in (examples, replace(examples, rows=flipped))]
+    variants = (replace(examples, rows=rows, folds=[1]) for rows in (examples.rows, flipped))
+    fits = [cross_validate(variant, one_tree).fits[1] for variant in variants]
     original, changed = (probabilities(fit.model, matrix) for fit in fits)
     assert original == pytest.approx(changed)
 
@@ -132,8 +133,14 @@ def test_each_point_of_a_curve_is_the_auc_of_the_model_cut_there(validation, exa
 
 
 def test_training_stops_long_before_a_high_limit(examples):
-    fit = fit_fold(examples, 1, replace(SMALL, max_trees=10_000, patience=2))
-    assert len(fit.valid_auc) == fit.kept_trees + 2
+    fits = cross_validate(examples, replace(SMALL, max_trees=10_000, patience=2)).fits
+    assert list(fits) == [1, 2, 3]
+    assert all(len(fit.valid_auc) == fit.kept_trees + 2 for fit in fits.values())
+
+
+def test_settings_that_could_never_stop_are_refused():
+    with pytest.raises(ValueError, match="patience"):
+        BoostingSettings(patience=0)
 
 
 def test_a_longer_model_starts_with_the_trees_of_a_shorter_one(model, examples, matrix):
