@@ -5,9 +5,11 @@ line is bad. These expressions can. Their patterns are possessive, which keeps t
 very long lines linear and off the stack.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from riskloom.functions.missing import finite
 
@@ -16,33 +18,47 @@ NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBERS = {
+    "bigint": r"[+-]?[0-9]{1,18}+",
+    "double": r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+}
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if a quote appears outside a wholly quoted field."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), with_quotes)
+    """A line's fields, unquoted but not trimmed; null if a quote is outside a quoted field."""
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
 
-def field_text(field: Column) -> Column:
-    """A field without its quotes; null if it spells "no value". Nothing is trimmed."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return unless_null_spelling(F.when(field.startswith('"'), inside).otherwise(field))
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    with_quotes = F.when(line.rlike(_LINE), F.transform(raw_fields, unquoted))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def unless_null_spelling(text: Column) -> Column:
     """The text, or null if it spells "no value"."""
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
-
-
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The text as a value of the type; null if it is not plainly written as one."""
-    if isinstance(data_type, StringType):
-        return text
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-    if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_DECIMAL), finite(text.try_cast(data_type)))
-    raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
+    # Over dozens of columns, `isin` would generate more code than the JVM is willing to compile.
+    return F.when(F.find_in_set(text, F.lit(",".join(NULL_SPELLINGS))) == 0, text)
+
+
+def is_number(text: Column, data_type: str) -> Column:
+    """Whether the text is a plainly written bigint or finite double."""
+    plain = text.rlike(rf"\A{_NUMBERS[data_type]}\z")
+    return plain & finite(text.try_cast("double")).isNotNull() if data_type == "double" else plain
+
+
+def has_field_types(line: Column, data_types: Iterable[str]) -> Column:
+    """Whether each field of a line is missing or written as its type: bigint, double or string.
+
+    One match per line is much cheaper than one per field. It cannot tell that a double such as
+    `1e999` is too large, which shows as infinity once it is cast.
+    """
+
+    def field(data_type: str) -> str:
+        if data_type == "string":
+            return f"(?:{_FIELD})"
+        value = "|".join([_NUMBERS[data_type], *map(re.escape, NULL_SPELLINGS)])
+        return f'(?:{value}|"(?:{value})")'
+
+    return line.rlike(r"\A" + r"(?:,|\z)".join(map(field, data_types)) + r"\z")

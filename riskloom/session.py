@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets longer methods, so Spark should split up a stage that needs one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
-from riskloom.functions.csv_fields import NULL_SPELLINGS, typed_value
+from riskloom.functions.csv_fields import is_number, unless_null_spelling
 from riskloom.functions.lookups import pick
 from riskloom.functions.names import quoted
 from riskloom.operators.columns import melt, text_columns
@@ -48,9 +47,8 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     rows = reader.csv(path, mode="FAILFAST")
-    spellings = ", ".join(f"'{spelling}'" for spelling in NULL_SPELLINGS)
-    return rows.selectExpr(
-        *(f"IF({c} IN ({spellings}), NULL, {c}) AS {c.lower()}" for c in map(quoted, rows.columns))
+    return rows.select(
+        *(unless_null_spelling(F.col(quoted(name))).alias(name.lower()) for name in rows.columns)
     )
 
 
@@ -68,13 +66,13 @@ def infer_types(fields: DataFrame, by: Sequence[str], text: str) -> DataFrame:
     gaps and groups with no value at all. Anything else is string.
     """
     value = F.col(text)
-
-    def fits(data_type: LongType | DoubleType) -> Column:
-        return typed_value(value, data_type).isNotNull()
-
-    width = F.when(value.isNull(), 1).when(fits(LongType()), 0).when(fits(DoubleType()), 1)
+    narrowest = (
+        F.when(is_number(value, "bigint"), 0)
+        .when(value.isNull() | is_number(value, "double"), 1)
+        .otherwise(2)
+    )
     return fields.groupBy(*by).agg(
-        pick(["bigint", "double", "string"], F.max(width.otherwise(2))).alias("inferred_type"),
+        pick(["bigint", "double", "string"], F.max(narrowest)).alias("inferred_type"),
         F.count(value).alias("value_count"),
         F.count_if(value.isNull()).alias("null_count"),
     )

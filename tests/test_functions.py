@@ -6,7 +6,6 @@ import random
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType
 
 from riskloom.functions.arithmetic import (
     difference,
@@ -16,7 +15,12 @@ from riskloom.functions.arithmetic import (
     weighted_mean,
     weighted_sum,
 )
-from riskloom.functions.csv_fields import field_text, split_fields, typed_value
+from riskloom.functions.csv_fields import (
+    has_field_types,
+    is_number,
+    split_fields,
+    unless_null_spelling,
+)
 from riskloom.functions.lookups import pick, place_among
 from riskloom.functions.missing import finite, unless_sentinel
 from riskloom.functions.names import feature_columns, feature_names, named
@@ -125,15 +129,21 @@ def test_two_features_may_not_have_the_same_name(spark):
     ],
 )
 def test_lines_are_split_only_if_their_quoting_is_sound(spark, line, fields):
-    texts = F.transform(split_fields(F.col("line")), field_text)
+    texts = F.transform(split_fields(F.col("line")), unless_null_spelling)
     assert evaluate(spark, "line string", [(line,)], texts) == [fields]
 
 
-def test_only_plainly_written_numbers_are_typed(spark):
+def test_only_plainly_written_numbers_count_as_numbers(spark):
     texts = [(text,) for text in ["+7", "1.", ".5e1", "9" * 19, " 7", "1d", "1e999", "inf", "١"]]
-    whole = evaluate(spark, "text string", texts, typed_value(F.col("text"), LongType()))
-    decimal = evaluate(spark, "text string", texts, typed_value(F.col("text"), DoubleType()))
-    assert whole == [7, *[None] * 8]
-    assert decimal == [7, 1, 5, 1e19, *[None] * 5]
-    with pytest.raises(TypeError):
-        typed_value(F.col("text"), DateType())
+    whole = evaluate(spark, "text string", texts, is_number(F.col("text"), "bigint"))
+    decimal = evaluate(spark, "text string", texts, is_number(F.col("text"), "double"))
+    assert whole == [True] + [False] * 8
+    assert decimal == [True] * 4 + [False] * 5
+
+
+def test_a_line_fits_its_types_with_quoted_or_missing_fields(spark):
+    fitting = ["1,a,2.5", '"1","a,b","2e3"', "NA,,", '1,a,"N/A"', "1", "1,"]
+    others = ["1.5,a,2", "1,a,2,", "1,a, 2", '1,a,"2', "1,a,2\n", "9" * 19]
+    fits = has_field_types(F.col("line"), ["bigint", "string", "double"])
+    results = evaluate(spark, "line string", [(line,) for line in fitting + others], fits)
+    assert results == [True] * len(fitting) + [False] * len(others)
