@@ -103,6 +103,7 @@ def _percentiles(
         beyond_earlier = percent * F.col("total") - 100 * F.col("before")
         return beyond_earlier.between(1, 100 * F.col("weight"))
 
+    # Each percent falls on exactly one stand-in, so the list below has one value per percent.
     reached = F.explode_outer(F.filter(constant_array(percents, "int"), falls_here))
     quantile = F.when(F.col("percent").isNotNull(), F.col("value"))
     return (

@@ -11,7 +11,7 @@ from riskloom.models.examples import prepare_examples
 from riskloom.plans.blending import BLEND_WEIGHTS
 from riskloom.plans.training import SHORT_TRAINING
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.schemas import APPLICANT, SCHEMAS
 from riskloom.sources.tables import read_table
 from riskloom.storage import output_folder, write_table
 from riskloom.streaming.feeds import read_feed
@@ -69,7 +69,9 @@ def stream_score_applications(
     if not TreeModel.is_saved(spark, model_path):
         payments = read_table(spark, data_dir, "installments_payments")
         summary = write_table(summarize_payments(payments, {}), summary_path)
-        train = with_payment_summary(read_table(spark, data_dir, "application_train"), summary)
+        # The feed brings only the declared columns, so the model may learn from no others.
+        forms = read_table(spark, data_dir, "application_train")
+        train = with_payment_summary(forms.select(*SCHEMAS["application_train"]), summary)
         fit_trees(prepare_examples(train), settings).save(spark, model_path)
 
     score_applications(

@@ -1,5 +1,7 @@
 """The command line, and where results go when no folder is named."""
 
+import json
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +16,15 @@ def test_list_describes_the_jobs(capsys):
     assert "roc_curve: The full ROC curve" in capsys.readouterr().out
 
 
+def test_run_takes_the_number_of_folds_and_needs_no_drop_list(spark, odd, tmp_path):
+    shutil.copytree(odd, tmp_path / "data", ignore=shutil.ignore_patterns("feature_drop*"))
+    folders = ["--input", str(tmp_path / "data"), "--output", str(tmp_path)]
+    main(["run", *folders, "--folds", "2", "--max-trees", "1"])
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert [entry["fold"] for entry in report["auc"]] == [0, 1, 2]
+    assert read_csv_parts(tmp_path / "submission")[0] == ["SK_ID_CURR", "TARGET"]
+
+
 def test_job_stores_the_result_beside_what_the_job_writes(spark, odd, tmp_path):
     main(["job", "pos_cash_features", "--input", odd, "--output", str(tmp_path)])
     result = spark.read.parquet(str(tmp_path / "results" / "pos_cash_features"))

@@ -3,7 +3,14 @@
 import pytest
 
 from riskloom.plans.catalog import all_jobs, expected_sql
-from tests.helpers import AT_SCALE, assert_same_table, duck, physical_plan, settings
+from tests.helpers import (
+    AT_SCALE,
+    assert_same_rows,
+    assert_same_table,
+    duck,
+    physical_plan,
+    settings,
+)
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
@@ -13,6 +20,15 @@ def test_job_on_supplied_tables(spark, supplied, name):
     assert_same_table(JOBS[name](spark, supplied), duck(supplied, expected_sql(JOBS[name])))
 
 
+@pytest.mark.parametrize("name", ["auc_pooled", "rank_blend", "score_decile_report"])
+def test_sliced_and_salted_jobs_recover_from_losing_their_shuffle_files(spark, odd, at_scale, name):
+    result = JOBS[name](spark, odd)
+    before = result.collect()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_odd_rows_with_the_plan_for_large_tables(spark, odd, name):
     expected = duck(odd, expected_sql(JOBS[name]))

@@ -12,7 +12,7 @@ from riskloom.models.boosting import BoostingSettings
 from riskloom.plans import training
 from riskloom.plans.catalog import expected_sql
 from riskloom.plans.features import prune_feature_matrix
-from riskloom.plans.runs import run_default_risk, score_applicants
+from riskloom.plans.runs import score_applicants
 from riskloom.plans.steps import form_model
 from tests.helpers import LABELLED, assert_same_rows, duck_rows, pairwise_auc, read_csv_parts
 
@@ -83,10 +83,18 @@ def test_a_debug_run_on_odd_rows_scores_but_writes_no_submission(spark, odd, tmp
     assert sorted(name for name, _ in records) == model_inputs(odd)
 
 
-def test_a_stratified_run_balances_any_number_of_folds(spark, odd, tmp_path):
-    result = run_default_risk(spark, odd, str(tmp_path), folds=3, stratified=True, settings=TINY)
-    pooled, *folds = sorted(result.aucs.collect())
-    assert [row.fold for row in folds] == [1, 2, 3]
+def test_cross_validation_scores_every_applicant_once(spark, odd):
+    rows = training.cross_validated_scoring(spark, odd, settings=TINY).collect()
+    unlabelled = [(key, None) for key, _ in duck_rows(odd, UNLABELLED)]
+    assert_same_rows([row[:2] for row in rows], duck_rows(odd, LABELLED) + unlabelled)
+    assert all((row.fold is None) == (row.target is None) for row in rows)
+    assert all(0 <= row.probability <= 1 for row in rows)
+
+
+def test_a_stratified_run_balances_the_labels_over_the_folds(spark, odd):
+    report = training.stratified_cross_validated_scoring(spark, odd, settings=TINY)
+    pooled, *folds = sorted(report.collect())
+    assert [row.fold for row in folds] == [1, 2, 3, 4, 5]
     for column in ("positives", "negatives"):
         counts = [row[column] for row in folds]
         assert sum(counts) == pooled[column]
@@ -153,6 +161,27 @@ def test_the_form_model_gives_safer_ratings_a_lower_risk(spark, supplied):
         assert_safer_ratings_get_lower_risk(supplied, dict(job(spark, supplied).collect()))
 
 
+def test_the_form_models_best_points_are_the_aucs_of_its_out_of_fold_scores(spark, supplied):
+    scores = form_model.form_model_out_of_fold(spark, supplied).collect()
+    for fold, _, auc in form_model.form_model_best_trees(spark, supplied).collect():
+        own = [(row.target, row.probability) for row in scores if row.fold == fold]
+        assert auc == pytest.approx(pairwise_auc(*zip(*own)))
+
+
+def test_the_form_models_top_features_lead_its_written_ranking(spark, supplied):
+    written = form_model.form_model_written_ranking(spark, supplied).collect()
+    top = form_model.form_model_top_features(spark, supplied).where("fold = 1")
+    expected = [(*row, rank_no) for rank_no, row in enumerate(written[:40], start=1)]
+    assert_same_rows(top.select("feature_name", "mean_importance", "rank_no"), expected)
+
+
+def test_the_ranking_numbers_every_input_in_the_order_of_its_file(spark, odd, tmp_path):
+    ranking = training.importance_ranking(spark, odd, str(tmp_path), TINY)
+    _, records = read_csv_parts(tmp_path / "feature_importance")
+    assert sorted(name for name, _ in records) == model_inputs(odd)
+    assert_same_rows(ranking, [(name, float(x), n) for n, (name, x) in enumerate(records, start=1)])
+
+
 def test_the_top_features_are_forty_with_five_folds_each(spark, odd):
     rows = training.importance_top_features(spark, odd, settings=TINY).collect()
     assert Counter(row.rank_no for row in rows) == dict.fromkeys(range(1, 41), 5)
