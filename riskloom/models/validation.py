@@ -104,7 +104,7 @@ def cross_validate(
     """Train each fold's model until its held-out AUC stops improving, and keep the best trees.
 
     MLlib can neither watch AUC nor resume a model. So short models are fitted side by side and
-    judged tree by tree, and a fold that is still improving is fitted again twice as long. The
+    measured tree by tree, and a fold that is still improving is fitted again twice as long. The
     seed makes that model start with the same trees, and doubling keeps the total work within a
     small multiple of the last fit. `track_training` also measures AUC on the training rows.
     """
@@ -161,8 +161,8 @@ def _auc_after_each_tree(
 
     def paths(fold: int) -> DataFrame:
         held_out = F.col(FOLD) == fold
-        judged = rows.where(held_out.isNotNull() if track_training else held_out)
-        reached = models[fold].with_leaves(judged)
+        measured = rows.where(held_out.isNotNull() if track_training else held_out)
+        reached = models[fold].with_leaves(measured)
         return reached.select(APPLICANT, TARGET, held_out.alias("held_out"), "leaves")
 
     # One row per leaf, so the settings bound the size of this broadcast and of the result.

@@ -15,7 +15,7 @@ from riskloom.operators.roc import (
     roc_points,
     score_deciles,
 )
-from riskloom.plans.inputs import read_judged_scores, read_labelled, read_outcomes
+from riskloom.plans.inputs import read_labelled, read_labelled_scores, read_outcomes
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import read_table
 from riskloom.storage import output_folder, write_table
@@ -66,7 +66,7 @@ def fold_split_with_fills(
 
 def auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of every outside model in each of its validation folds."""
-    scores = read_judged_scores(spark, data_dir, MODEL, FOLD).where(F.col(FOLD).isNotNull())
+    scores = read_labelled_scores(spark, data_dir, MODEL, FOLD).where(F.col(FOLD).isNotNull())
     return roc_auc(scores, TARGET, SCORE, [MODEL, FOLD])
 
 
@@ -74,7 +74,7 @@ def auc_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact AUC per model over all its scores, beside the mean and spread per fold."""
     # Every score counts in its own fold and in the pool, which gets the null fold.
     groups = F.array_distinct(F.array(FOLD, F.lit(None)))
-    scores = read_judged_scores(spark, data_dir, MODEL, FOLD).withColumn(FOLD, F.explode(groups))
+    scores = read_labelled_scores(spark, data_dir, MODEL, FOLD).withColumn(FOLD, F.explode(groups))
     is_pool = F.col(FOLD).isNull()
     fold_auc = F.when(~is_pool, F.col("auc"))
     return (
@@ -92,12 +92,12 @@ def auc_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick AUC per model with guaranteed bounds, for very large validation sets."""
-    return approx_roc_auc(read_judged_scores(spark, data_dir, MODEL), TARGET, SCORE, [MODEL])
+    return approx_roc_auc(read_labelled_scores(spark, data_dir, MODEL), TARGET, SCORE, [MODEL])
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of every model, for choosing a refusal threshold."""
-    return roc_points(read_judged_scores(spark, data_dir, MODEL), TARGET, SCORE, [MODEL])
+    return roc_points(read_labelled_scores(spark, data_dir, MODEL), TARGET, SCORE, [MODEL])
 
 
 def score_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:

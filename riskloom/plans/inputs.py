@@ -27,7 +27,7 @@ def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(APPLICANT, TARGET).where(F.col(TARGET).isNotNull())
 
 
-def read_judged_scores(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
+def read_labelled_scores(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
     """The outside models' usable validation scores and their `groups`, beside the outcome."""
     scores = usable_scores(read_table(spark, data_dir, "holdout_scores"), APPLICANT)
     wanted = scores.select(APPLICANT, *groups, SCORE)

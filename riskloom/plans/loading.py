@@ -57,8 +57,8 @@ def ingest_sources(
 def bureau_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the bureau's deliveries, loading good records and quarantining bad lines."""
     records, quarantine = _load_deliveries(spark, data_dir, output_folder(spark, output_dir))
-    judged = stack([records.withColumn("verdict", F.lit("ok")), quarantine])
-    return judged.select(*POSITION, "verdict", *REPORT_COLUMNS)
+    parsed = stack([records.withColumn("verdict", F.lit("ok")), quarantine])
+    return parsed.select(*POSITION, "verdict", *REPORT_COLUMNS)
 
 
 def bureau_delivery_upsert(

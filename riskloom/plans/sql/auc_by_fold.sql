@@ -4,6 +4,6 @@ SELECT model_name, fold, count(*) FILTER (target = 1) AS positives,
         / nullif(positives * negatives, 0) AS auc
 FROM (
     SELECT *, (rank() OVER ranking + count(*) OVER ranking) / 2 AS mean_rank
-    FROM judged_scores WINDOW ranking AS (PARTITION BY model_name, fold ORDER BY score)
+    FROM labelled_scores WINDOW ranking AS (PARTITION BY model_name, fold ORDER BY score)
 )
 GROUP BY model_name, fold HAVING fold IS NOT NULL

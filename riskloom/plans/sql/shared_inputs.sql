@@ -204,7 +204,7 @@ validation_scores AS (
     SELECT h.*, target FROM highest_holdout_scores h JOIN application_train USING (sk_id_curr)
     WHERE target + m1 + m2 + m3 + m4 + m5 + m6 + m7 IS NOT NULL
 ),
-judged_scores AS (
+labelled_scores AS (
     SELECT h.*, target FROM holdout_scores h JOIN application_train USING (sk_id_curr)
     WHERE target IS NOT NULL AND NOT isnan(score)
 ),

@@ -39,7 +39,7 @@ WITH cells AS (
         FROM credit_card_balance
     ) UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 ),
-judged AS (
+classified AS (
     SELECT *, if(isnan(x), NULL, x) AS present, starts_with(column_name, 'days_') AND x = 365243
         AS sentinel,
         if(sentinel, NULL, present) AS ordinary
@@ -49,4 +49,4 @@ SELECT table_name, column_name, count(*) - count(present) AS missing_count,
     count(*) FILTER (sentinel) AS sentinel_count, count(ordinary) AS value_count,
     count(*) FILTER (ordinary = 0) AS zero_count, min(ordinary) AS min_value,
     max(ordinary) AS max_value, avg(ordinary) AS mean_value
-FROM judged GROUP BY table_name, column_name
+FROM classified GROUP BY table_name, column_name

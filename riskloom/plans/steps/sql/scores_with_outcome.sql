@@ -1 +1 @@
-SELECT * FROM judged_scores
+SELECT * FROM labelled_scores

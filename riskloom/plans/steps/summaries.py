@@ -13,7 +13,7 @@ from riskloom.operators.encoding import learn_vocabulary
 from riskloom.operators.joins import attach_all, join_many_to_one
 from riskloom.operators.profiling import table_shapes
 from riskloom.operators.quantiles import group_median, with_group_median
-from riskloom.plans.inputs import read_applications, read_judged_scores
+from riskloom.plans.inputs import read_applications, read_labelled_scores
 from riskloom.sources.schemas import APPLICANT, CREDIT, ID_COLUMNS, TARGET
 from riskloom.sources.tables import read_sources, read_table
 
@@ -123,7 +123,7 @@ def applicants_with_employer_median(spark: SparkSession, data_dir: str) -> DataF
 
 def scores_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable validation score with its label attached by key, never by row position."""
-    return read_judged_scores(spark, data_dir, "model_name", "fold")
+    return read_labelled_scores(spark, data_dir, "model_name", "fold")
 
 
 def months_of_active_credits(spark: SparkSession, data_dir: str) -> DataFrame:
