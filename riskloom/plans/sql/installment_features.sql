@@ -18,7 +18,8 @@ SELECT sk_id_curr,
     if(bool_or(isinf(payment_perc)), NULL, var_samp(payment_perc) FILTER (isfinite(payment_perc)))
         AS instal_payment_perc_var,
     min(payment_perc)::DOUBLE AS instal_payment_perc_min,
-    if(bool_or(isinf(payment_perc)), NULL, stddev_samp(payment_perc) FILTER (isfinite(payment_perc)))
+    if(bool_or(isinf(payment_perc)), NULL,
+        stddev_samp(payment_perc) FILTER (isfinite(payment_perc)))
         AS instal_payment_perc_std,
     max(payment_diff)::DOUBLE AS instal_payment_diff_max,
     avg(payment_diff) AS instal_payment_diff_mean,

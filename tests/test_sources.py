@@ -134,9 +134,11 @@ def test_each_file_is_cut_at_its_own_count(spark, odd, at_scale, count):
     assert_same_rows(csv_first_rows(spark, odd, count), duck_rows(odd, sql))
 
 
-def test_a_source_is_cut_by_its_lowest_keys_with_nulls_last(spark):
-    rows = small_table(spark, [(None,), (3,), (1,), (2,)], "sk_id_bureau bigint")
-    assert_same_rows(cut_short(rows, 2), [(1,), (2,)])
+@pytest.mark.parametrize("count", range(1, 9))
+def test_a_source_is_cut_by_its_lowest_keys_with_nulls_last(spark, count):
+    in_order = [(-1,), (2,), (2,), (2,), (3,), (None,), (None,)]
+    rows = small_table(spark, reversed(in_order), "sk_id_bureau bigint")
+    assert_same_rows(cut_short(rows, count), in_order[:count])
 
 
 def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
