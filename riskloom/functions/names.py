@@ -21,6 +21,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def statistic_name(prefix: str, column: str, statistic: str) -> str:
     """Name an aggregate `PREFIX_COLUMN_STATISTIC`, leaving out empty parts."""
     return "_".join(part for part in (prefix, column, statistic) if part)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import quoted
+from riskloom.functions.names import quoted, unused_name
 from riskloom.session import shuffle_partitions
 
 HOT_KEY_SHARE = 0.01
@@ -56,12 +56,12 @@ def join_many_to_one(
     fingerprint = F.xxhash64(*keys)
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = fingerprint.isin(frequent)
-    salts = shuffle_partitions(rows.sparkSession)
+    salt, salts = unused_name("_salt", rows, lookup), shuffle_partitions(rows.sparkSession)
 
-    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows, F.lit(salts))).otherwise(0))
+    salted = rows.withColumn(salt, F.when(is_hot, row_salt(rows, F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -82,4 +82,5 @@ def row_salt(rows: DataFrame, salts: Column) -> Column:
     It comes from the row's content and partition, so a retried task repeats it, while equal
     rows in different partitions still go separate ways.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), salts)
+    hashable = [quoted(column) for column, kind in rows.dtypes if "map<" not in kind]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)

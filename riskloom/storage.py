@@ -6,7 +6,8 @@ Every path goes through Hadoop's file system layer, so any store that Spark can
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +42,29 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder, removed again when the block ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows into a new table in a folder, by default the shared one.
+
+    Unlike a checkpoint the table is read by column, and the shuffle files that led to it are
+    released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        return write_table(rows, f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, fixing their content and partitions."""
     shared_folder(rows.sparkSession)
@@ -81,10 +108,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Write a small JSON document as one file."""
+    write_bytes(spark, json.dumps(document, indent=2).encode(), path)
+
+
+def write_bytes(spark: SparkSession, content: bytes, path: str) -> None:
+    """Write one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -27,7 +27,13 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def supplied() -> str:
     """A folder of realistic tables with about 1,500 applicants."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _supplied_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def supplied_large() -> str:
+    """The same tables with about 15,000 applicants."""
+    return _supplied_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +48,9 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+def _supplied_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
