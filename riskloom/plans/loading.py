@@ -1,7 +1,5 @@
 """Jobs that bring data in: source files, bureau deliveries and a linked sample."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +22,11 @@ from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT
 from riskloom.sources.tables import (
     DEBUG_ROWS,
     Sources,
-    read_csv_table,
     read_sources,
     read_table,
     write_sources,
 )
-from riskloom.storage import output_folder
+from riskloom.storage import output_folder, write_table
 
 # The histories that name their applicant, under the name of their row count.
 _COUNTED_HISTORIES = {
@@ -41,19 +38,26 @@ _COUNTED_HISTORIES = {
 }
 
 
-def ingest_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
-) -> DataFrame:
+def ingest_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the eight CSV sources into typed Parquet tables, and report control totals per column.
 
     The output folder can serve as the data folder of any other job. A rerun replaces the tables.
     """
-    sources = read_sources(spark, data_dir, read=partial(read_csv_table, multiline=multiline))
+    sources = read_sources(spark, data_dir, csv_only=True)
     written = write_sources(spark, sources, output_folder(spark, output_dir))
     totals = {name: control_totals(rows) for name, rows in written.items()}
     return stack_tagged(totals, "table_name")
 
 
+def load_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load both application CSV files into one typed table; `in_train` tells a row's file."""
+    files = read_sources(spark, data_dir, APPLICATION_TABLES, csv_only=True).values()
+    stacked = stack_tagged(dict(zip((True, False), files)), "in_train")
+    return write_table(stacked, f"{output_folder(spark, output_dir)}/applications")
+
+
 def bureau_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the bureau's deliveries, loading good records and quarantining bad lines."""
     records, quarantine = _load_deliveries(spark, data_dir, output_folder(spark, output_dir))

@@ -1,13 +1,16 @@
 """CSV files with a header, read and written so that text survives unchanged."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.functions.csv_fields import is_number, unless_null_spelling
+from riskloom.functions.csv_fields import is_number, split_fields, unless_null_spelling
 from riskloom.functions.lookups import pick
 from riskloom.functions.names import quoted
+from riskloom.operators.cleaning import stack
 from riskloom.operators.columns import melt, text_columns
 
 # Spark's defaults escape quotes with a backslash and trim text on writing.
@@ -19,44 +22,59 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Holds the text of a record that has fewer or more fields than the header.
+_UNEVEN = "_uneven_record"
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    multiline: bool = False,
-) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, with lower-cased column names.
 
     Columns named in `types` get that type, and a value that does not fit fails the read. The
     types of the others are inferred from all their values, at the cost of one more pass.
     """
-    text = read_csv_text(spark, path, multiline)
-    types = dict(types or {})
-    if undeclared := [column for column in text.columns if column not in types]:
-        inferred = infer_types(melt(text, undeclared, as_type="string"), ["column_no"], "value")
-        types |= {undeclared[row.column_no]: row.inferred_type for row in inferred.collect()}
-    return cast_text(text, types)
+    text = read_csv_text(spark, path)
+    return cast_text(text, complete_types(text, types or {}))
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read every column as text, with the usual spellings of "no value" as null.
 
-    All the files of a folder must have the same header, and every line as many fields.
-    `multiline` allows line breaks inside quoted fields, but then each file is read by one task.
+    All the files of a folder must have the same header. A short record is padded with nulls, and
+    one with surplus fields fails a read of all columns.
+
+    Files are read in splits by many tasks. Only a file with a line break inside a quoted field
+    has to be read in one piece; a first pass finds those by a line with an odd number of quotes.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    rows = reader.csv(path, mode="FAILFAST")
-    return rows.select(
-        *(unless_null_spelling(F.col(quoted(name))).alias(name.lower()) for name in rows.columns)
-    )
+    lines = spark.read.text(path)
+    unbalanced = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    found = lines.where(unbalanced).select("_metadata.file_path").distinct().collect()
+    if not found:
+        return _read_files(spark, [path], multiline=False)
+    whole = {_decoded(row.file_path) for row in found}
+    plain = {_decoded(file) for file in lines.inputFiles()} - whole
+    groups = [(sorted(files), files is whole) for files in (whole, plain) if files]
+    return stack(_read_files(spark, *group) for group in groups)
+
+
+def complete_types(text: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
+    """The declared types, and the inferred ones of a text table's other columns."""
+    types = dict(declared)
+    if undeclared := [column for column in text.columns if column not in types]:
+        inferred = infer_types(melt(text, undeclared, as_type="string"), ["column_no"], "value")
+        types |= {undeclared[row.column_no]: row.inferred_type for row in inferred.collect()}
+    return types
 
 
 def cast_text(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give text columns the named types; the others stay text."""
-    return text.selectExpr(
-        *(f"CAST({quoted(c)} AS {types.get(c, 'string')}) AS {quoted(c)}" for c in text.columns)
-    )
+    """Give text columns the named types; the others stay text. `3.0` is a whole number too."""
+
+    def cast(column: str) -> str:
+        value, kind = quoted(column), types.get(column, "string")
+        if kind in ("int", "bigint"):
+            value = f"regexp_replace({value}, '[.]0*$', '')"
+        return f"CAST({value} AS {kind}) AS {quoted(column)}"
+
+    return text.selectExpr(*map(cast, text.columns))
 
 
 def infer_types(fields: DataFrame, by: Sequence[str], text: str) -> DataFrame:
@@ -83,3 +101,20 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
     reader = rows.sparkSession.read.options(**_DIALECT, multiLine=bool(text_columns(rows)))
     return reader.schema(rows.schema).csv(path)
+
+
+def _read_files(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    header = reader.csv(paths).schema
+    fields = {name.lower(): unless_null_spelling(F.col(quoted(name))) for name in header.names}
+    schema = StructType([*header, StructField(_UNEVEN, StringType())])
+    rows = reader.schema(schema).csv(paths, columnNameOfCorruptRecord=_UNEVEN)
+    too_long = F.size(split_fields(F.col(_UNEVEN))) > len(fields)
+    refusal = F.raise_error(F.concat(F.lit("A record has too many fields: "), _UNEVEN))
+    for last in list(fields)[-1:]:
+        fields[last] = F.when(too_long, refusal).otherwise(fields[last])
+    return rows.select(*(value.alias(name) for name, value in fields.items()))
+
+
+def _decoded(uri: str) -> str:
+    return unquote(urlsplit(uri).geturl())

@@ -1,14 +1,25 @@
 """Opening the source tables of a data folder, as Parquet tables or as CSV files."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import ChainMap
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import quoted
+from riskloom.operators.cleaning import stack
 from riskloom.operators.sampling import first_rows
 from riskloom.session import concurrently
-from riskloom.sources.csv_files import read_csv
-from riskloom.sources.schemas import APPLICANT, CREDIT, SCHEMAS, SOURCE_SCHEMAS, require_columns
+from riskloom.sources.csv_files import cast_text, complete_types, read_csv_text
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATION_TABLES,
+    CREDIT,
+    SCHEMAS,
+    SOURCE_SCHEMAS,
+    require_columns,
+)
 from riskloom.storage import exists, list_folder, write_table
 
 Sources = Mapping[str, DataFrame]
@@ -24,24 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     are kept, so a richer source yields more features. A missing source or declared column is an
     error.
     """
-    path = f"{data_dir}/{name}.parquet"
-    if not exists(spark, path):
-        return read_csv_table(spark, data_dir, name)
-    rows = _conform(spark.read.parquet(path), SCHEMAS.get(name, {}))
-    require_columns(name, rows.columns)
-    return rows
-
-
-def read_csv_table(
-    spark: SparkSession, data_dir: str, name: str, multiline: bool = False
-) -> DataFrame:
-    """Open `NAME.csv`, in whatever case the name is written, as `read_table` would."""
-    found = [entry for entry in list_folder(spark, data_dir) if entry.lower() == f"{name}.csv"]
-    if not found:
-        raise FileNotFoundError(f"Source {name} is missing from {data_dir}")
-    rows = read_csv(spark, f"{data_dir}/{found[0]}", SCHEMAS.get(name), multiline)
-    require_columns(name, rows.columns)
-    return rows
+    return _read_alike(spark, data_dir, [name], {}, csv_only=False)[name]
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -54,11 +48,20 @@ def read_sources(
     spark: SparkSession,
     data_dir: str,
     names: Iterable[str] = tuple(SOURCE_SCHEMAS),
-    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
+    types: Mapping[str, Mapping[str, str]] | None = None,
+    csv_only: bool = False,
 ) -> dict[str, DataFrame]:
-    """Open several tables by name; by default the eight that features are built from."""
+    """Open several tables by name; by default the eight that features are built from.
+
+    `types` fixes further columns' types per table, such as those that a model was trained with.
+    Otherwise an undeclared CSV column of the applications gets one type from both their files.
+    """
     names = list(names)
-    return dict(zip(names, concurrently(spark, lambda name: read(spark, data_dir, name), names)))
+    forms = [name for name in names if name in APPLICATION_TABLES]
+    groups = [forms, *([name] for name in names if name not in forms)]
+    read = partial(_read_alike, spark, data_dir, types=types or {}, csv_only=csv_only)
+    tables = ChainMap(*concurrently(spark, read, groups))
+    return {name: tables[name] for name in names}
 
 
 def write_sources(spark: SparkSession, tables: Sources, data_dir: str) -> dict[str, DataFrame]:
@@ -75,12 +78,45 @@ def cut_short(rows: DataFrame, count: int = DEBUG_ROWS) -> DataFrame:
     return first_rows(rows, APPLICANT if APPLICANT in rows.columns else CREDIT, count)
 
 
+def _read_alike(
+    spark: SparkSession,
+    data_dir: str,
+    names: list[str],
+    types: Mapping[str, Mapping[str, str]],
+    csv_only: bool,
+) -> dict[str, DataFrame]:
+    """Open tables whose columns of the same name must have the same type."""
+    declared, tables, texts = {}, {}, {}
+    for name in names:
+        declared |= {**types.get(name, {}), **SCHEMAS.get(name, {})}
+        path = f"{data_dir}/{name}.parquet"
+        if csv_only or not exists(spark, path):
+            texts[name] = read_csv_text(spark, _csv_path(spark, data_dir, name))
+        else:
+            tables[name] = _conform(spark.read.parquet(path), declared)
+    if texts:
+        stored = {column: kind for rows in tables.values() for column, kind in rows.dtypes}
+        found = complete_types(stack(texts.values()), stored | declared)
+        tables |= {name: cast_text(text, found) for name, text in texts.items()}
+    for name, rows in tables.items():
+        require_columns(name, rows.columns)
+    return tables
+
+
+def _csv_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of `NAME.csv`, in whatever case the name is written."""
+    found = [entry for entry in list_folder(spark, data_dir) if entry.lower() == f"{name}.csv"]
+    if not found:
+        raise FileNotFoundError(f"Source {name} is missing from {data_dir}")
+    return f"{data_dir}/{found[0]}"
+
+
 def _conform(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     lower_case = [column.lower() for column in rows.columns]
     if lower_case != rows.columns:
         rows = rows.toDF(*lower_case)
     casts = {
-        column: F.col(column).cast(declared[column])
+        column: F.col(quoted(column)).cast(declared[column])
         for column, found in rows.dtypes
         if declared.get(column, found) != found
     }
