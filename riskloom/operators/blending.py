@@ -17,7 +17,6 @@ from riskloom.functions.missing import number
 from riskloom.functions.names import quoted
 from riskloom.operators.columns import melt
 from riskloom.operators.correlation import correlate_columns
-from riskloom.operators.joins import row_salt
 from riskloom.operators.quantiles import with_relative_rank
 from riskloom.operators.roc import auc_of_columns, roc_auc
 from riskloom.session import shuffle_partitions
@@ -53,23 +52,22 @@ def complete_score_table(scores: DataFrame, key: str, models: Sequence[str]) ->
 def align_scores(scores: DataFrame, key: str, models: Sequence[str]) -> DataFrame:
     """Inner-join the models' rows as they are: a missing key is lost and repeats multiply.
 
-    A key that multiplies into many rows is split into cells. The rows of the model that repeats
-    it most are spread over the cells, and the other models' rows are copied to each.
+    The scores are read once, and equal rows are counted. An ordinary key then gathers its few
+    scores in one row and expands them there. A key that multiplies into many rows is joined in
+    cells instead.
     """
     keyed = scores.where(F.col(key).isNotNull() & F.col(MODEL).isin(list(models)))
-    rows = keyed.select(key, MODEL, number(SCORE).alias(SCORE))
-    heavy = F.broadcast(_heaviest_keys(rows, key, len(models)))
-    cells = F.coalesce("cells", F.lit(1))
+    counted = checkpointed(keyed.groupBy(key, MODEL, number(SCORE).alias(SCORE)).count())
+    heavy = F.broadcast(_heaviest_keys(counted, key))
 
-    def side(model: str) -> DataFrame:
-        own = rows.where(F.col(MODEL) == model)
-        spread = F.when(F.col("lead") == model, F.array(row_salt(own, cells)))
-        cell = F.explode(spread.otherwise(F.sequence(F.lit(0), cells - 1)))
-        placed = own.join(heavy, key, "left")
-        return placed.select(key, cell.alias("_cell"), F.col(SCORE).alias(model))
-
-    joined = reduce(lambda left, right: left.join(right, [key, "_cell"]), map(side, models))
-    return joined.drop("_cell")
+    repeats = F.array_repeat(SCORE, F.col("count").cast("int"))
+    lists = (F.flatten(F.collect_list(F.when(F.col(MODEL) == m, repeats))).alias(m) for m in models)
+    aligned = counted.join(heavy, key, "left_anti").groupBy(key).agg(*lists)
+    for model in models:
+        aligned = aligned.withColumn(model, F.explode(quoted(model)))
+    if heavy.isEmpty():
+        return aligned
+    return aligned.union(_join_in_cells(counted.join(heavy, key), key, models))
 
 
 def blend_by_rank(table: DataFrame, key: str, weights: Mapping[str, float], name: str) -> DataFrame:
@@ -159,21 +157,35 @@ def _score_of(model: str) -> Column:
     return F.when(F.col(MODEL) == model, F.col(SCORE))
 
 
-def _heaviest_keys(rows: DataFrame, key: str, model_count: int) -> DataFrame:
+def _join_in_cells(counted: DataFrame, key: str, models: Sequence[str]) -> DataFrame:
+    """Deal the lead model's rows over the cells, equal ones too, and copy the others' to each."""
+
+    def side(model: str) -> DataFrame:
+        leads, cells = F.col("lead") == model, F.col("cells")
+        reached = F.when(leads, F.least(cells, "count")).otherwise(cells)
+        own = counted.where(F.col(MODEL) == model)
+        dealt = own.withColumn("nth", F.explode(F.sequence(F.lit(0), reached - 1)))
+        copies = F.when(leads, F.expr("(count - nth - 1) DIV cells + 1")).otherwise(F.col("count"))
+        cell = F.pmod(F.hash(SCORE) + F.col("nth"), cells).alias("_cell")
+        repeated = F.explode(F.array_repeat(SCORE, copies.cast("int")))
+        return dealt.select(key, cell, repeated.alias(model))
+
+    joined = reduce(lambda left, right: left.join(right, [key, "_cell"]), map(side, models))
+    return joined.drop("_cell")
+
+
+def _heaviest_keys(counted: DataFrame, key: str) -> DataFrame:
     """The keys worth splitting, with their `lead` model and number of `cells`.
 
     The list is bounded so that it can be broadcast. A key that misses it has less than one part
-    in `_MAX_SPLIT_KEYS` of the result and is joined whole, like any light key.
+    in `_MAX_SPLIT_KEYS` of the work and is expanded whole, like any light key.
     """
-    spark = rows.sparkSession
+    spark = counted.sparkSession
     sizes = (
-        rows.groupBy(key, MODEL)
-        .count()
+        counted.groupBy(key, MODEL)
+        .agg(F.sum("count").alias("count"))
         .groupBy(key)
-        .agg(
-            F.when(F.count("*") == model_count, F.product("count")).alias("result_rows"),
-            F.max_by(MODEL, "count").alias("lead"),
-        )
+        .agg(F.product("count").alias("result_rows"), F.max_by(MODEL, "count").alias("lead"))
     )
     cells = F.least(F.ceil(F.col("result_rows") / ROWS_PER_CELL), F.lit(shuffle_partitions(spark)))
     heaviest = (

@@ -126,6 +126,19 @@ def set_indicators(rows: DataFrame, key: str, vocabulary: Vocabulary) -> DataFra
     )
 
 
+def sparse_shares(rows: DataFrame, key: str, prefix: str | None = None) -> DataFrame:
+    """Each key's share of rows in every level that it has, as `feature_name` and `feature_value`.
+
+    Levels that a key lacks are never built, so no vocabulary is needed.
+    """
+    columns = text_columns(rows)
+    values = melt(rows.where(F.col(key).isNotNull()), columns, [key], "string")
+    counts = values.groupBy(key, "column_no", level_name("value").alias("level")).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(key, "column_no"))
+    name = F.concat_ws("_", F.lit(prefix), pick(columns, "column_no"), "level", F.lit("mean"))
+    return counts.select(key, name.alias("feature_name"), share.alias("feature_value"))
+
+
 def learn_codes(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str]
 ) -> dict[str, list[str]]:

@@ -21,6 +21,7 @@ from tests.helpers import (
     duck_rows,
     largest_task_share,
     pairwise_auc,
+    physical_plan,
     read_csv_parts,
 )
 from tests.odd_tables import write_table
@@ -113,3 +114,16 @@ def test_nothing_is_learned_from_one_label_alone(spark, tmp_path, job):
 def test_models_that_share_no_id_are_not_compared(spark, rows):
     scores = small_table(spark, rows, ddl("model_scores"))
     assert correlate_models(scores, "sk_id_curr").count() == 0
+
+
+def test_equal_repeats_of_one_id_are_spread_over_tasks(spark, at_scale):
+    scores = small_table(spark, [(7, model, 0.5) for model in MODELS] * 6, ddl("model_scores"))
+    aligned = align_scores(scores.coalesce(1), "sk_id_curr", MODELS)
+    assert aligned.count() == 6**7
+    assert largest_task_share(aligned) <= 0.5
+
+
+def test_ordinary_ids_are_aligned_without_a_join(spark, supplied, at_scale):
+    scores = spark.read.parquet(f"{supplied}/model_scores.parquet")
+    plan = physical_plan(align_scores(scores, "sk_id_curr", MODELS))
+    assert "Join" not in plan and plan.count("Scan") == 1
