@@ -6,50 +6,59 @@ Run one again with the same `output_dir` and it processes only the files that ha
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.payments import summarize_payments
-from riskloom.models.boosting import BoostingSettings, TreeModel, fit_trees
-from riskloom.models.examples import prepare_examples
+from riskloom.models.boosting import BoostingSettings, TreeModel
+from riskloom.models.validation import fit_validated
 from riskloom.plans.blending import BLEND_WEIGHTS
-from riskloom.plans.training import SHORT_TRAINING
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.schemas import APPLICANT, SCHEMAS
+from riskloom.sources.schemas import APPLICANT, CREDIT, SCHEMAS
 from riskloom.sources.tables import read_table
-from riskloom.storage import output_folder, write_table
+from riskloom.storage import output_folder
 from riskloom.streaming.feeds import read_feed
 from riskloom.streaming.histories import track_arrears, track_payments
-from riskloom.streaming.scores import (
-    SCORED_APPLICATIONS,
-    publish_blend,
-    score_applications,
-    with_payment_summary,
-)
+from riskloom.streaming.scores import publish_blend, score_applications, with_payment_summary
+
+# A backlog is worked off in batches of this many files, each of which is stored on its own.
+FILES_PER_BATCH = 1000
 
 
 def stream_installment_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each applicant's payment summary current, counting redelivered rows once."""
     table, checkpoint_dir = _stored(spark, output_dir, "payment_summary")
-    feed = _feed(spark, data_dir, "installments_payments")
+    feed = _feed(spark, data_dir, "installments_payments", files_per_batch)
     track_payments(feed, table, checkpoint_dir).awaitTermination()
     return table.read()
 
 
 def stream_bureau_months(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track each applicant's arrears at other lenders as monthly records arrive."""
     table, checkpoint_dir = _stored(spark, output_dir, "bureau_arrears")
-    feed, credits = _feed(spark, data_dir, "bureau_balance"), read_table(spark, data_dir, "bureau")
-    track_arrears(feed, credits, table, checkpoint_dir).awaitTermination()
+    owners = KeyedTable(spark, f"{output_folder(spark, output_dir)}/credit_owners", [CREDIT], 1)
+    credits = read_table(spark, data_dir, "bureau").select(CREDIT, APPLICANT)
+    owners.upsert(credits, len(owners.versions()))
+    feed = _feed(spark, data_dir, "bureau_balance", files_per_batch)
+    track_arrears(feed, owners, table, checkpoint_dir).awaitTermination()
     return table.read()
 
 
 def stream_blend_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Publish an applicant's blended score as soon as all seven models have reported."""
     table, checkpoint_dir = _stored(spark, output_dir, "live_blend")
-    feed = _feed(spark, data_dir, "model_scores")
+    feed = _feed(spark, data_dir, "model_scores", files_per_batch)
     publish_blend(feed, BLEND_WEIGHTS, table, checkpoint_dir).awaitTermination()
     return table.read()
 
@@ -58,34 +67,33 @@ def stream_score_applications(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: BoostingSettings = SHORT_TRAINING,
+    settings: BoostingSettings = BoostingSettings(),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score new applications as they arrive, with a saved model and the stored payment summary.
 
     The first run builds both. Later runs reuse them, so all applicants get the same model.
     """
-    folder = f"{output_folder(spark, output_dir)}/live_scoring"
-    summary_path, model_path = f"{folder}/payment_summary", f"{folder}/model"
+    output_dir = output_folder(spark, output_dir)
+    table, checkpoint_dir = _stored(spark, output_dir, "live_scoring")
+    summary = KeyedTable(spark, f"{output_dir}/live_scoring/payment_summary", [APPLICANT])
+    model_path = f"{output_dir}/live_scoring/model"
     if not TreeModel.is_saved(spark, model_path):
         payments = read_table(spark, data_dir, "installments_payments")
-        summary = write_table(summarize_payments(payments, {}), summary_path)
+        summary.upsert(summarize_payments(payments, {}), 0)
         # The feed brings only the declared columns, so the model may learn from no others.
         forms = read_table(spark, data_dir, "application_train")
-        train = with_payment_summary(forms.select(*SCHEMAS["application_train"]), summary)
-        fit_trees(prepare_examples(train), settings).save(spark, model_path)
+        train = with_payment_summary(forms.select(*SCHEMAS["application_train"]), summary.read())
+        fit_validated(train, settings).save(spark, model_path)
 
-    score_applications(
-        _feed(spark, data_dir, "application_test"),
-        spark.read.parquet(summary_path),
-        TreeModel.load(spark, model_path),
-        f"{folder}/scores",
-        f"{folder}/checkpoint",
-    ).awaitTermination()
-    return spark.read.schema(SCORED_APPLICATIONS).parquet(f"{folder}/scores")
+    feed = _feed(spark, data_dir, "application_test", files_per_batch)
+    model = TreeModel.load(spark, model_path)
+    score_applications(feed, summary, model, table, checkpoint_dir).awaitTermination()
+    return table.read()
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_feed(spark, f"{data_dir}/{table}.parquet", table)
+def _feed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    return read_feed(spark, f"{data_dir}/{table}.parquet", table, files_per_batch)
 
 
 def _stored(spark: SparkSession, output_dir: str | None, name: str) -> tuple[KeyedTable, str]:

@@ -1,23 +1,28 @@
 """A Parquet table that is updated by key, for jobs that must survive being stopped."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.storage import list_folder, mark, write_table
+from riskloom.storage import list_folder, mark, read_json, write_json, write_table
 
 VERSION = "_version"
+BUCKETS_SETTING = "spark.riskloom.keyedTable.buckets"
+
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
-    """One current row per non-null key, kept as numbered Parquet folders.
+    """One current row per non-null key, in buckets by a hash of the first key column.
+
+    An update writes only the rows it changes, and a lookup opens only the buckets of its keys. A
+    bucket that has gathered more than `snapshot_every` folders is merged into one, on its own.
 
-    An update writes only the rows it changes, and counts once its marker exists in `finished/`.
-    A job that stops halfway leaves no marker, so readers never see its rows and a rerun replaces
-    them. Every `snapshot_every` updates the whole table is written, which bounds what a reader
-    has to merge. Older folders are left for the operator's retention policy.
+    An update counts once its marker exists in `finished/`. A job that stops halfway leaves no
+    marker, so readers never see its rows and a rerun replaces them. `BUCKETS_SETTING` gives the
+    number of buckets of a new table. Merged folders are left for the operator's retention policy.
     """
 
     def __init__(
@@ -27,11 +32,10 @@ class KeyedTable:
         self._path = path
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._schema: StructType | None = None
 
     def versions(self) -> list[int]:
         """The finished updates, oldest first."""
-        return [int(name.split("-")[0]) for name in self._finished()]
+        return [int(name) for name in list_folder(self._spark, f"{self._path}/finished")]
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key. Repeating a finished version changes nothing."""
@@ -40,45 +44,60 @@ class KeyedTable:
             return
         if version < max(finished, default=0):
             raise ValueError(f"Version {version} comes too late for {self._path}")
-        rows = changes.withColumn(VERSION, F.lit(version).cast("bigint"))
-        live = self._live()
-        is_snapshot = not live or len(live) >= self._snapshot_every
-        if live and is_snapshot:
-            rows = self._newest(rows.unionByName(self._open(live)))
-        name = f"{version:012d}-{'snapshot' if is_snapshot else 'changes'}"
-        self._schema = write_table(rows, f"{self._path}/{name}").schema
+        rows, name = changes.withColumn(VERSION, F.lit(version).cast("bigint")), f"{version:012d}"
+        buckets = int(self._spark.conf.get(BUCKETS_SETTING, "16"))
+        empty = {"buckets": buckets, "schema": rows.schema.jsonValue(), "live": {}}
+        manifest = self._manifest() if finished else empty
+        live = manifest["live"]
+
+        for bucket, folder in self._write(rows, manifest, f"{name}/changes").items():
+            live.setdefault(bucket, []).append(folder)
+        if full := [bucket for bucket in live if len(live[bucket]) > self._snapshot_every]:
+            newest = self._newest(self._open(manifest, full))
+            merged = self._write(newest, manifest, f"{name}/merged")
+            live |= {bucket: [folder] for bucket, folder in merged.items()}
+        write_json(self._spark, manifest, f"{self._path}/{name}/manifest.json")
         mark(self._spark, f"{self._path}/finished/{name}")
 
     def read(self) -> DataFrame:
         """The current rows. Later updates do not change the returned DataFrame."""
-        live = self._live()
-        rows = self._open(live[:1])
-        if live[1:]:
-            changed = self._newest(self._open(live[1:]))
+        manifest = self._manifest()
+        rows = self._open(manifest, manifest["live"], slice(1))
+        if any(folders[1:] for folders in manifest["live"].values()):
+            changed = self._newest(self._open(manifest, manifest["live"], slice(1, None)))
             rows = changed.unionByName(rows.join(changed, self._keys, "left_anti"))
         return rows.drop(VERSION)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted` in the key columns that it has."""
-        keys = [key for key in self._keys if key in wanted.columns]
-        found = self._open(self._live()).join(wanted.select(*keys), keys, "left_semi")
-        return self._newest(found).drop(VERSION)
+        """The current rows that match a row of `wanted` in the leading key columns that it has."""
+        manifest, keys = self._manifest(), [key for key in self._keys if key in wanted.columns]
+        touched = wanted.select(self._bucket(manifest)).distinct().collect()
+        stored = self._open(manifest, [f"{_BUCKET}={bucket}" for (bucket,) in touched])
+        return self._newest(stored.join(wanted.select(*keys), keys, "left_semi")).drop(VERSION)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _open(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            raise FileNotFoundError(f"Nothing has been written to {self._path} yet")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{self._path}/{name}" for name in names))
+    def _bucket(self, manifest: dict) -> Column:
+        key = StructType.fromJson(manifest["schema"])[self._keys[0]]
+        return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(manifest["buckets"]))
 
-    def _live(self) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        names = self._finished()
-        snapshots = [place for place, name in enumerate(names) if name.endswith("snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
+    def _write(self, rows: DataFrame, manifest: dict, folder: str) -> dict[str, str]:
+        """Write rows by bucket, and return the folder of every bucket that got any."""
+        path = f"{self._path}/{folder}"
+        write_table(rows.withColumn(_BUCKET, self._bucket(manifest)), path, [_BUCKET])
+        written = (name for name in list_folder(self._spark, path) if name.startswith(_BUCKET))
+        return {bucket: f"{folder}/{bucket}" for bucket in written}
 
-    def _finished(self) -> list[str]:
-        return list_folder(self._spark, f"{self._path}/finished")
+    def _open(self, manifest: dict, buckets: Iterable[str], ages: slice = slice(None)) -> DataFrame:
+        folders = (name for bucket in buckets for name in manifest["live"].get(bucket, [])[ages])
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+
+    def _manifest(self) -> dict:
+        """The number of buckets, the schema, and each bucket's live folders, oldest first."""
+        finished = self.versions()
+        if not finished:
+            raise FileNotFoundError(f"Nothing has been written to {self._path} yet")
+        return read_json(self._spark, f"{self._path}/{finished[-1]:012d}/manifest.json")

@@ -45,17 +45,16 @@ def track_payments(
 
 def track_arrears(
     feed: DataFrame,
-    credits: DataFrame,
+    owners: KeyedTable,
     table: KeyedTable,
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each applicant's arrears at other lenders in `table` as monthly records arrive.
 
-    A batch is reduced to one row per credit before it meets `credits`, and then added to the
-    stored rows of the applicants it touches. The table itself is the only state.
+    A batch is reduced to one row per credit, looks up just those credits' applicants in `owners`,
+    and is added to their stored rows. The table itself is the only state.
     """
-    owners = credits.select(CREDIT, APPLICANT).where(F.col(APPLICANT).isNotNull())
     overdue = F.col("status").isin(*OVERDUE_STATUSES)
     months = feed.select(
         CREDIT,
@@ -66,7 +65,9 @@ def track_arrears(
     )
 
     def updated_applicants(batch: DataFrame) -> DataFrame:
-        added = _combine_arrears(_combine_arrears(batch, CREDIT).join(owners, CREDIT), APPLICANT)
+        credits = checkpointed(_combine_arrears(batch, CREDIT))
+        known = owners.lookup(credits).where(F.col(APPLICANT).isNotNull())
+        added = _combine_arrears(credits.join(known, CREDIT), APPLICANT)
         if not table.versions():
             return added
         added = checkpointed(added)

@@ -13,9 +13,7 @@ from riskloom.operators.blending import complete_score_table
 from riskloom.operators.joins import attach
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.streaming.feeds import start, start_upserts
-
-SCORED_APPLICATIONS = f"{APPLICANT} bigint, {TARGET} double, has_payments boolean"
+from riskloom.streaming.feeds import start_upserts
 
 
 def publish_blend(
@@ -43,13 +41,20 @@ def with_payment_summary(applications: DataFrame, payment_summary: DataFrame) ->
 
 def score_applications(
     feed: DataFrame,
-    payment_summary: DataFrame,
+    payment_summary: KeyedTable,
     model: TreeModel,
-    path: str,
+    table: KeyedTable,
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving application's default probability to a Parquet table, exactly once."""
-    scored = model.score(with_payment_summary(feed, payment_summary), [APPLICANT, "has_payments"])
-    rows = scored.select(APPLICANT, F.col(PROBABILITY).alias(TARGET), "has_payments")
-    return start(rows.writeStream.format("parquet").option("path", path), checkpoint_dir, interval)
+    """Store each arriving application's default probability in `table`, exactly once.
+
+    A batch reads only the buckets of the payment summary that hold its applicants.
+    """
+
+    def scored(batch: DataFrame) -> DataFrame:
+        inputs = with_payment_summary(batch, payment_summary.lookup(batch))
+        scores = model.score(inputs, [APPLICANT, "has_payments"])
+        return scores.select(APPLICANT, F.col(PROBABILITY).alias(TARGET), "has_payments")
+
+    return start_upserts(feed, table, checkpoint_dir, interval, scored)

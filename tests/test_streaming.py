@@ -47,10 +47,12 @@ def test_a_stream_stopped_inside_a_batch_loses_and_repeats_nothing(
 ):
     feed, output, upsert = Feed(odd, table, tmp_path), str(tmp_path / "out"), KeyedTable.upsert
 
-    def stop(*arguments):
-        if stored_before_stop:
-            upsert(*arguments)
-        raise InterruptedError
+    def stop(stored, changes, version):
+        is_batch = "sk_id_bureau" not in changes.columns
+        if stored_before_stop or not is_batch:
+            upsert(stored, changes, version)
+        if is_batch:
+            raise InterruptedError
 
     feed.deliver(0)
     job(spark, feed.data_dir, output)
@@ -95,7 +97,7 @@ def test_applications_are_scored_once_each_as_a_batch_would(spark, odd, tmp_path
         feed.deliver(part)
         scored = streams.stream_score_applications(spark, feed.data_dir, str(tmp_path), settings)
 
-    summary = spark.read.parquet(str(tmp_path / "live_scoring" / "payment_summary"))
+    summary = KeyedTable(spark, f"{tmp_path}/live_scoring/payment_summary", ["sk_id_curr"]).read()
     model = TreeModel.load(spark, str(tmp_path / "live_scoring" / "model"))
     batch = model.score(with_payment_summary(read_table(spark, odd, "application_test"), summary))
     assert len(model.features) == 49 + 39
@@ -104,3 +106,13 @@ def test_applications_are_scored_once_each_as_a_batch_would(spark, odd, tmp_path
         SELECT sk_id_curr, EXISTS (FROM installments_payments WHERE sk_id_curr = a.sk_id_curr)
         FROM application_test a WHERE code_gender IS DISTINCT FROM 'XNA'"""
     assert_same_rows(scored.drop("target"), duck_rows(odd, sql))
+
+
+def test_a_backlog_is_stored_batch_by_batch(spark, odd, tmp_path):
+    feed, job = Feed(odd, "bureau_balance", tmp_path), streams.stream_bureau_months
+    for part in range(3):
+        feed.deliver(part)
+    result = job(spark, feed.data_dir, str(tmp_path), files_per_batch=1)
+    assert_same_table(result, duck(odd, expected_sql(job)))
+    stored = KeyedTable(spark, f"{tmp_path}/bureau_arrears/table", ["sk_id_curr"])
+    assert stored.versions() == [0, 1, 2]
