@@ -3,11 +3,14 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from inspect import signature
 
 from pyspark.sql import SparkSession
 
+from riskloom.features.vocabularies import ENCODINGS
 from riskloom.models.boosting import BoostingSettings
+from riskloom.operators.encoding import Encoding
 from riskloom.operators.folds import FOLD_COUNT
 from riskloom.plans.blending import BLEND_WEIGHTS, write_blend
 from riskloom.plans.catalog import all_jobs
@@ -37,12 +40,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.folds,
         options.stratified,
         options.debug,
-        BoostingSettings(max_trees=options.max_trees, patience=options.patience),
+        _settings(options),
+        dict(options.encoding),
+        options.source_rows,
+        options.vocabulary,
     )
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    train_model(spark, options.input, options.model, BoostingSettings(max_trees=options.trees))
+    train_model(spark, options.input, options.model, _settings(options), options.trees)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,11 +66,24 @@ def _blend(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
-    writes = {"output_dir": options.output} if "output_dir" in signature(job).parameters else {}
-    result = job(spark, options.input, **writes)
+    offered = {"output_dir": options.output, "settings": _settings(options)}
+    taken = {name: value for name, value in offered.items() if name in signature(job).parameters}
+    result = job(spark, options.input, **taken)
     write_table(result, f"{options.output}/results/{options.name}").show(truncate=40)
 
 
+def _settings(options: argparse.Namespace) -> BoostingSettings:
+    return BoostingSettings(**{f.name: getattr(options, f.name) for f in fields(BoostingSettings)})
+
+
+def _encoding(text: str) -> tuple[str, Encoding]:
+    stage, _, listed = text.partition("=")
+    chosen, known = set(listed.split(",")) - {""}, [field.name for field in fields(Encoding)]
+    if stage not in ENCODINGS or not chosen <= set(known):
+        raise argparse.ArgumentTypeError(f"stages are {list(ENCODINGS)} and options {known}")
+    return stage, Encoding(**{option: option in chosen for option in known})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskloom", description="Loan-default risk scoring on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -81,16 +100,23 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, help=folders[folder])
         return added
 
-    defaults = BoostingSettings()
     run = command("run", "build features, cross-validate and score", _run, "input", "output")
     run.add_argument("--folds", type=int, default=FOLD_COUNT)
     run.add_argument("--stratified", action="store_true", help="keep the label mix in each fold")
     run.add_argument("--debug", action="store_true", help="cut the sources short; no submission")
-    run.add_argument("--max-trees", type=int, default=defaults.max_trees)
-    run.add_argument("--patience", type=int, default=defaults.patience)
+    run.add_argument("--source-rows", type=int, help="read only so many rows of each source")
+    run.add_argument("--vocabulary", help="a table saved by the category_vocabulary job")
+    run.add_argument(
+        "--encoding",
+        type=_encoding,
+        action="append",
+        default=[],
+        metavar="STAGE=OPTIONS",
+        help="a stage's indicators, as in bureau=null_level,drop_first",
+    )
 
     train = command("train", "fit and save one model", _train, "input", "model")
-    train.add_argument("--trees", type=int, required=True)
+    train.add_argument("--trees", type=int, help="skip cross-validation and fit so many")
 
     command("score", "score new applicants with a saved model", _score, "input", "model", "output")
 
@@ -102,5 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", "run one ready-made job and store its result", _job, "input", "output")
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
 
+    for trainer in (run, train, job):
+        for field in fields(BoostingSettings):
+            flag = f"--{field.name.replace('_', '-')}"
+            trainer.add_argument(flag, type=field.type, default=field.default)
+
     command("list", "list the ready-made jobs", None)
     return parser

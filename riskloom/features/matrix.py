@@ -19,7 +19,7 @@ from riskloom.features.payments import summarize_payments
 from riskloom.features.previous import summarize_previous
 from riskloom.features.vocabularies import ENCODINGS, learn_vocabularies
 from riskloom.operators.cleaning import split_by_label, stack_tagged
-from riskloom.operators.encoding import Encoding, Vocabulary
+from riskloom.operators.encoding import Encoding, Vocabulary, collect_vocabularies
 from riskloom.operators.joins import attach_all
 from riskloom.operators.profiling import table_shape
 from riskloom.session import concurrently
@@ -42,6 +42,7 @@ class FeatureRecipe:
 
     statistics: ApplicationStatistics
     vocabularies: dict[str, Vocabulary]
+    column_types: dict[str, dict[str, str]]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the recipe as one JSON file."""
@@ -51,7 +52,7 @@ class FeatureRecipe:
     def load(cls, spark: SparkSession, path: str) -> "FeatureRecipe":
         """Read a recipe that `save` wrote."""
         saved = read_json(spark, path)
-        return cls(ApplicationStatistics(**saved["statistics"]), saved["vocabularies"])
+        return cls(ApplicationStatistics(**saved.pop("statistics")), **saved)
 
 
 def applications_of(sources: Sources) -> DataFrame:
@@ -65,14 +66,28 @@ def category_sources(sources: Sources) -> dict[str, DataFrame]:
     return {"application": applications_of(sources).drop(*CODED_COLUMNS), **histories}
 
 
-def learn_recipe(sources: Sources, encodings: Mapping[str, Encoding] = ENCODINGS) -> FeatureRecipe:
-    """Learn a recipe. Leave `application_test` out of the sources to learn nothing from it."""
-    applications = applications_of(sources)
-    parts = (
-        lambda: learn_statistics(applications),
-        lambda: learn_vocabularies(category_sources(sources), encodings),
-    )
-    return FeatureRecipe(*concurrently(applications.sparkSession, call, parts))
+def learn_recipe(
+    sources: Sources,
+    encodings: Mapping[str, Encoding] = ENCODINGS,
+    saved_vocabulary: DataFrame | None = None,
+) -> FeatureRecipe:
+    """Learn a recipe. Leave `application_test` out of the sources to learn nothing from it.
+
+    `encodings` may name only the stages that differ from the default. A saved `vocabulary_table`
+    takes their place and spares the pass over every source's text columns.
+    """
+    applications, categories = applications_of(sources), category_sources(sources)
+
+    def vocabularies() -> dict[str, Vocabulary]:
+        if saved_vocabulary is None:
+            return learn_vocabularies(categories, {**ENCODINGS, **encodings})
+        saved = collect_vocabularies(saved_vocabulary)
+        return {name: saved[name] for name in categories}
+
+    types = {name: dict(rows.dtypes) for name, rows in sources.items()}
+    types.setdefault("application_test", types.get("application_train", {}))
+    parts = (lambda: learn_statistics(applications), vocabularies)
+    return FeatureRecipe(*concurrently(applications.sparkSession, call, parts), types)
 
 
 def build_stages(sources: Sources, recipe: FeatureRecipe) -> dict[str, DataFrame]:

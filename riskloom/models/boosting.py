@@ -1,7 +1,6 @@
 """One gradient-boosted tree model of default: fitting, scoring, cutting and saving."""
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -35,6 +34,7 @@ class BoostingSettings:
         feature_share: The share of the features that each split chooses from.
         row_share: The share of the rows that each tree is fitted on.
         min_leaf_rows: The fewest rows that a leaf may hold.
+        min_split_gain: No split lowers its tree's loss, totalled over its rows, by less.
     """
 
     max_trees: int = 10_000
@@ -45,6 +45,7 @@ class BoostingSettings:
     feature_share: float = 0.9497036
     row_share: float = 0.8715623
     min_leaf_rows: int = 158
+    min_split_gain: float = 0.0222415
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -65,6 +66,7 @@ class TreeModel:
     features: Sequence[str]
     fills: GapFills
     prior_log_odds: float
+    training_partitions: int
 
     def score(self, rows: DataFrame, keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
         """The `keep` columns and the `probability` of batch or streaming feature rows."""
@@ -82,16 +84,6 @@ class TreeModel:
         leaves = vector_to_array(F.col(_LEAVES)).cast("array<int>")
         return self.trees.transform(vectors).withColumn("leaves", leaves).drop(_MARGINS, _LEAVES)
 
-    def leaf_steps(self) -> list[tuple[int, int, float]]:
-        """The tree and leaf number of every leaf, both from 0, and what it adds to the margin."""
-        # MLlib prints a tree's leaves in the order in which it numbers them.
-        printed = re.split(r"^ *Tree \d+", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        return [
-            (tree, leaf, weight * float(value))
-            for tree, (text, weight) in enumerate(zip(printed, self.trees.treeWeights, strict=True))
-            for leaf, value in enumerate(re.findall(r"Predict: (\S+)", text))
-        ]
-
     def cut(self, tree_count: int) -> "TreeModel":
         """The model made of the first trees only."""
         if tree_count >= self.trees.getNumTrees:
@@ -112,6 +104,7 @@ class TreeModel:
             "features": list(self.features),
             "fills": asdict(self.fills),
             "prior_log_odds": self.prior_log_odds,
+            "training_partitions": self.training_partitions,
             "learning_rate": self.trees.getStepSize(),
         }
         write_json(spark, inputs, f"{path}/inputs.json")
@@ -126,7 +119,8 @@ class TreeModel:
         """Read a model that `save` wrote."""
         inputs = read_json(spark, f"{path}/inputs.json")
         trees = GBTClassificationModel.load(f"{path}/trees")
-        return cls(trees, inputs["features"], GapFills(**inputs["fills"]), inputs["prior_log_odds"])
+        learned = inputs["prior_log_odds"], inputs["training_partitions"]
+        return cls(trees, inputs["features"], GapFills(**inputs["fills"]), *learned)
 
 
 def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
@@ -142,6 +136,8 @@ def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
         raise ValueError("There are no labelled rows to train on")
     odds = (defaults + 0.5) / (total - defaults + 0.5)
     weighted = labelled.withColumn("weight", F.when(F.col(TARGET) == 1, 1 / odds).otherwise(1.0))
+    # MLlib's gain is per unit of weight, so the limit is set for the lightest node that may split.
+    lightest_split = 2 * settings.min_leaf_rows * min(1, 1 / odds)
     learner = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=TARGET,
@@ -154,7 +150,9 @@ def fit_trees(examples: Examples, settings: BoostingSettings) -> TreeModel:
         featureSubsetStrategy=str(float(settings.feature_share)),
         subsamplingRate=settings.row_share,
         minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=settings.min_split_gain / lightest_split,
         seed=settings.seed,
     )
     learner.setRawPredictionCol(_MARGINS).setProbabilityCol("")
-    return TreeModel(learner.fit(weighted), examples.features, examples.fills, math.log(odds))
+    trees, partitions = learner.fit(weighted), examples.rows.rdd.getNumPartitions()
+    return TreeModel(trees, examples.features, examples.fills, math.log(odds), partitions)

@@ -20,9 +20,10 @@ from riskloom.storage import checkpointed
 VECTOR = "features"
 
 # Every training task sends a full set of histograms per tree level, so tasks should be few and
-# large. Below the first size more cores do not pay; above the second a task strains its memory.
+# large. Below the first size more tasks do not pay; above the second a task strains its memory.
 _MIN_CELLS_PER_TASK = 4_000_000
 _MAX_CELLS_PER_TASK = 32_000_000
+_MAX_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -80,15 +81,15 @@ def feature_vector(rows: DataFrame, features: Sequence[str], fills: GapFills) ->
 def prepare_examples(matrix: DataFrame, plan: FoldPlan | None = None) -> Examples:
     """Compute a feature matrix once, for all the passes that training and scoring will make.
 
-    Rows are placed and sorted by id, so the learner's row sampling is the same on every run.
+    The learner samples rows per partition. Rows are therefore placed and sorted by id, in a number
+    of partitions that follows from the data alone, and every cluster fits the same model.
     """
     features = model_inputs(matrix)
     labelled, _ = split_by_label(matrix.select(APPLICANT, TARGET), TARGET)
     if plan:
         strata = TARGET if plan.stratified else None
         labelled = with_shuffled_fold(labelled, APPLICANT, plan.folds, plan.seed, strata)
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    tasks = _task_count(labelled.count() * len(features), cores)
+    tasks = _task_count(labelled.count() * len(features))
 
     vectors = matrix.select(APPLICANT, TARGET, feature_vector(matrix, features, GapFills()))
     if plan:
@@ -97,6 +98,6 @@ def prepare_examples(matrix: DataFrame, plan: FoldPlan | None = None) -> Example
     return Examples(placed, features, range(1, plan.folds + 1) if plan else ())
 
 
-def _task_count(cells: int, cores: int) -> int:
-    worth_using = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
+def _task_count(cells: int) -> int:
+    worth_using = min(_MAX_SMALL_TASKS, math.ceil(cells / _MIN_CELLS_PER_TASK))
     return max(2, worth_using, math.ceil(cells / _MAX_CELLS_PER_TASK))

@@ -1,6 +1,8 @@
 """Reading saved trees as a table, and ranking the features they split on."""
 
 from collections.abc import Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ TOP_FEATURES = 40
 # The parts of MLlib's saved form that are read here.
 _SAVED_NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurityStats: array<double>, gain: double,
-    leftChild: int, rightChild: int,
+    rawCount: bigint, leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
@@ -27,7 +29,7 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     A row goes to the child with the lower `node_no` if its feature is at most the `threshold`;
     gaps lie below all real values. `leaf_value` is what the leaf adds to the log odds.
     """
-    nodes = _saved_nodes(spark, model_path)
+    nodes = saved_nodes(spark, model_path)
     children = nodes.where("left >= 0").select(
         "tree_no",
         F.col("node_no").alias("parent_no"),
@@ -55,13 +57,25 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     )
 
 
+def leaf_values(spark: SparkSession, model_path: str) -> list[list[float]]:
+    """What each leaf of each saved tree adds to the log odds, in the order of `with_leaves`."""
+    leaves = saved_nodes(spark, model_path).where("left < 0")
+    in_order = sorted(leaves.select("tree_no", "node_no", "log_odds").collect())
+    return [[leaf.log_odds for leaf in tree] for _, tree in groupby(in_order, itemgetter(0))]
+
+
+def smallest_gain(spark: SparkSession, model_path: str) -> float | None:
+    """The least that any split of a saved model lowered its own tree's loss."""
+    return saved_nodes(spark, model_path).where("left >= 0").agg(F.min("tree_gain")).first()[0]
+
+
 def fold_importances(spark: SparkSession, model_paths: Mapping[int, str]) -> DataFrame:
     """One row per input and fold, unused inputs included.
 
     `importance` counts the splits on the feature, and `gain_share` is their share of the training
     loss that all the fold's splits removed.
     """
-    nodes = stack_tagged({n: _saved_nodes(spark, path) for n, path in model_paths.items()}, FOLD)
+    nodes = stack_tagged({n: saved_nodes(spark, path) for n, path in model_paths.items()}, FOLD)
     inputs = stack_tagged({n: _input_names(spark, path) for n, path in model_paths.items()}, FOLD)
     splits = (
         nodes.where("left >= 0")
@@ -100,7 +114,7 @@ def write_ranking(means: DataFrame, path: str) -> DataFrame:
     return write_csv(highest_first(listed, "importance", "feature"), path)
 
 
-def _saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+def saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """A saved model's nodes, with gain and value scaled by the weight of their tree."""
     learning_rate = read_json(spark, f"{model_path}/inputs.json")["learning_rate"]
     weight = f"IF(treeID = 0, 1, {learning_rate!r}D)"
@@ -112,6 +126,8 @@ def _saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
         "rightChild AS right",
         "split.featureIndex AS feature_no",
         "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "rawCount AS row_count",
+        "gain * impurityStats[0] AS tree_gain",
         f"{weight} * gain * impurityStats[0] AS gain",
         f"2 * {weight} * prediction AS log_odds",
     )

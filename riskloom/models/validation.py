@@ -2,24 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from hashlib import sha256
+from statistics import mean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import constant_array
 from riskloom.functions.rowwise import row_mean, row_std
 from riskloom.models.boosting import PROBABILITY, BoostingSettings, TreeModel, fit_trees
-from riskloom.models.examples import Examples
-from riskloom.operators.cleaning import split_by_label, stack_tagged
+from riskloom.models.examples import VECTOR, Examples, FoldPlan, prepare_examples
+from riskloom.models.importance import leaf_values
+from riskloom.operators.cleaning import split_by_label
 from riskloom.operators.columns import melt
 from riskloom.operators.folds import FOLD, split_fold
 from riskloom.operators.roc import roc_auc
 from riskloom.session import concurrently
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.storage import small_table
+from riskloom.storage import read_json, shared_folder, small_table, write_json
+from riskloom.versions import latest_version, new_version
 
 # The fold number under which reports give all folds together.
 POOLED = 0
 
+_TREES_PER_BLOCK = 100
+_FEWEST_BOOSTED_TREES = 2
+
 Curve = Sequence[float | None]
 
 
@@ -74,6 +83,14 @@ class CrossValidation:
             *agreement,
         )
 
+    def training_aucs(self) -> DataFrame:
+        """The AUC of each fold's kept model on the rows it was trained on."""
+        labelled, _ = split_by_label(self.examples.rows, TARGET)
+        scored, columns = self._score_with_all(labelled.withColumnRenamed(FOLD, "own_fold"))
+        per_model = melt(scored, columns, [TARGET, "own_fold"])
+        trained_on = per_model.withColumn(FOLD, F.col("column_no") + 1).where(f"{FOLD} != own_fold")
+        return roc_auc(trained_on, TARGET, "value", [FOLD])
+
     def curves(self) -> DataFrame:
         """The AUC after each tree of each fold. `train_auc` is null unless it was tracked."""
         points = [
@@ -103,27 +120,34 @@ def cross_validate(
 ) -> CrossValidation:
     """Train each fold's model until its held-out AUC stops improving, and keep the best trees.
 
-    MLlib can neither watch AUC nor resume a model. So short models are fitted side by side and
-    measured tree by tree, and a fold that is still improving is fitted again twice as long. The
-    seed makes that model start with the same trees, and doubling keeps the total work within a
-    small multiple of the last fit. `track_training` also measures AUC on the training rows.
+    The folds run side by side. Each is stored in the application's shared folder under a digest
+    of its rows and settings, so jobs that report on the same training share it. `track_training`
+    also measures AUC on the training rows.
     """
     if not examples.folds:
         raise ValueError("Prepare the examples with a FoldPlan to cross-validate them")
-    fits, tree_count = {}, settings.patience
-    while pending := [fold for fold in examples.folds if fold not in fits]:
-        tree_count = min(2 * tree_count, settings.max_trees)
-        models = _fit_folds(examples, pending, replace(settings, max_trees=tree_count))
-        aucs = _auc_after_each_tree(examples.rows, models, track_training)
-        for fold, model in models.items():
-            valid, train = (
-                [aucs.get((fold, held_out, tree)) for tree in range(tree_count)]
-                for held_out in (True, False)
-            )
-            best, stop = early_stop(valid, settings.patience)
-            if stop or tree_count == settings.max_trees:
-                fits[fold] = FoldFit(model.cut(best), best, valid[:stop], train[:stop])
-    return CrossValidation(examples, {fold: fits[fold] for fold in examples.folds})
+    spark = examples.rows.sparkSession
+    folder = f"{shared_folder(spark)}/fits-{_digest(examples, settings, track_training)}"
+
+    def stored_fit(fold: int) -> FoldFit:
+        if path := latest_version(spark, f"{folder}/fold-{fold}"):
+            return FoldFit(TreeModel.load(spark, path), *read_json(spark, f"{path}/curves.json"))
+        with new_version(spark, f"{folder}/fold-{fold}") as path:
+            fit = _fit_until_stop(examples, fold, settings, track_training, path)
+            write_json(spark, [fit.kept_trees, fit.valid_auc, fit.train_auc], f"{path}/curves.json")
+        return fit
+
+    fits = concurrently(spark, stored_fit, examples.folds)
+    cut = (replace(fit, model=fit.model.cut(fit.kept_trees)) for fit in fits)
+    return CrossValidation(examples, dict(zip(examples.folds, cut)))
+
+
+def fit_validated(matrix: DataFrame, settings: BoostingSettings) -> TreeModel:
+    """Fit one model on all labelled rows, with as many trees as the folds keep on average."""
+    examples = prepare_examples(matrix, FoldPlan(seed=settings.seed))
+    kept = mean(fit.kept_trees for fit in cross_validate(examples, settings).fits.values())
+    tree_count = min(max(round(kept), _FEWEST_BOOSTED_TREES), settings.max_trees)
+    return fit_trees(examples, replace(settings, max_trees=tree_count))
 
 
 def auc_report(scores: DataFrame) -> DataFrame:
@@ -140,41 +164,58 @@ def pooled_auc(scores: DataFrame) -> tuple[int, float | None]:
     return pooled.positives + pooled.negatives, pooled.auc
 
 
-def _fit_folds(
-    examples: Examples, folds: Sequence[int], settings: BoostingSettings
-) -> dict[int, TreeModel]:
-    def fit(fold: int) -> TreeModel:
-        training, _ = split_fold(examples.rows, fold)
-        return fit_trees(replace(examples, rows=training), settings)
-
-    return dict(zip(folds, concurrently(examples.rows.sparkSession, fit, folds)))
+def _digest(examples: Examples, *options: object) -> str:
+    labelled, _ = split_by_label(examples.rows, TARGET)
+    row = F.xxhash64(APPLICANT, TARGET, FOLD, vector_to_array(F.col(VECTOR)))
+    content = labelled.agg(F.sum(row.cast("decimal(28)"))).first()[0]
+    layout = list(examples.features), examples.fills, examples.rows.rdd.getNumPartitions()
+    return sha256(repr((content, layout, options)).encode()).hexdigest()
 
 
-def _auc_after_each_tree(
-    rows: DataFrame, models: Mapping[int, TreeModel], track_training: bool
-) -> dict[tuple[int, bool, int], float | None]:
-    """The AUC by fold, whether the rows were held out, and last tree (from 0), in one query.
+def _fit_until_stop(
+    examples: Examples, fold: int, settings: BoostingSettings, track_training: bool, path: str
+) -> FoldFit:
+    """One fold's curves up to the stop, and its uncut model, which is saved at `path`.
 
-    Each model is applied once. A running sum over the leaves that a row reaches then gives the
-    row's margin after every tree.
+    MLlib can neither watch AUC nor resume a model, so a model that is still improving is fitted
+    again twice as long. The seed makes it start with the same trees, and only the new ones are
+    measured, a block at a time until patience runs out.
     """
-
-    def paths(fold: int) -> DataFrame:
-        held_out = F.col(FOLD) == fold
-        measured = rows.where(held_out.isNotNull() if track_training else held_out)
-        reached = models[fold].with_leaves(measured)
-        return reached.select(APPLICANT, TARGET, held_out.alias("held_out"), "leaves")
-
-    # One row per leaf, so the settings bound the size of this broadcast and of the result.
-    leaves = [(fold, *leaf) for fold, model in models.items() for leaf in model.leaf_steps()]
-    steps = small_table(rows.sparkSession, leaves, f"{FOLD} int, tree int, leaf int, step double")
-    so_far = Window.partitionBy(APPLICANT, FOLD).orderBy("tree")
-    margins = (
-        stack_tagged({fold: paths(fold) for fold in models}, FOLD)
-        .repartition(APPLICANT)
-        .selectExpr("* EXCEPT (leaves)", "posexplode_outer(leaves) AS (tree, leaf)")
-        .join(F.broadcast(steps), [FOLD, "tree", "leaf"])
-        .withColumn("margin", F.sum("step").over(so_far))
+    spark, held_out = examples.rows.sparkSession, F.col(FOLD) == fold
+    training = replace(examples, rows=split_fold(examples.rows, fold)[0])
+    measured = examples.rows.where(held_out.isNotNull() if track_training else held_out)
+    valid, train, values, stop = [], [], [], None
+    while not stop and len(valid) < settings.max_trees:
+        if len(valid) == len(values):
+            tree_count = min(2 * len(values) or settings.patience * 3 // 2, settings.max_trees)
+            model = fit_trees(training, replace(settings, max_trees=tree_count))
+            model.save(spark, path)
+            values = leaf_values(spark, path)
+        block = range(len(valid), min(len(valid) + _TREES_PER_BLOCK, len(values)))
+        reached = model.with_leaves(measured).select(TARGET, held_out.alias("held_out"), "leaves")
+        aucs = _auc_after_trees(reached, values, block)
+        valid += [aucs.get((True, tree)) for tree in block]
+        train += [aucs.get((False, tree)) for tree in block]
+        best, stop = early_stop(valid, settings.patience)
+    return FoldFit(model, best, valid[:stop], train[:stop])
+
+
+def _auc_after_trees(
+    reached: DataFrame, values: Sequence[Sequence[float]], block: range
+) -> dict[tuple[bool, int], float | None]:
+    """The exact AUC by whether rows were held out and by last tree, for a block of trees.
+
+    Each row adds up the values of the leaves it reaches by itself, with no join or window.
+    """
+    table = constant_array(values[: block.stop], "array<double>")
+    steps = F.zip_with(table, F.slice("leaves", 1, block.stop), lambda tree, leaf: tree[leaf])
+    before = F.aggregate(F.slice("steps", 1, block.start), F.lit(0.0), lambda a, b: a + b)
+    running = F.aggregate(
+        F.slice("steps", block.start + 1, len(block)),
+        F.array(before),
+        lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step),
     )
-    points = roc_auc(margins, TARGET, "margin", [FOLD, "held_out", "tree"]).collect()
-    return {(point[FOLD], point.held_out, point.tree): point.auc for point in points}
+    each_tree = F.posexplode_outer(F.slice(running, 2, len(block))).alias("place", "margin")
+    margins = reached.withColumn("steps", steps).select(TARGET, "held_out", each_tree)
+    points = roc_auc(margins, TARGET, "margin", ["held_out", "place"]).collect()
+    return {(point.held_out, block[point.place]): point.auc for point in points}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.applications import TABLE_NO, clean_applications
-from riskloom.models.boosting import PROBABILITY, fit_trees
+from riskloom.models.boosting import PROBABILITY, BoostingSettings
 from riskloom.models.examples import FoldPlan, prepare_examples
 from riskloom.models.importance import (
     fold_importances,
@@ -12,21 +12,24 @@ from riskloom.models.importance import (
     top_feature_importances,
     write_ranking,
 )
-from riskloom.models.validation import CrossValidation, cross_validate
+from riskloom.models.validation import CrossValidation, cross_validate, fit_validated
 from riskloom.operators.cleaning import split_by_label
 from riskloom.operators.folds import FOLD
 from riskloom.plans.inputs import read_applications, read_labelled
-from riskloom.plans.training import SHORT_TRAINING, boosted_tree_fit
+from riskloom.plans.training import boosted_tree_fit
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import read_table
 from riskloom.storage import output_folder
 
 
 def form_model_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit one model, and describe each tree by its leaves, depth and first split."""
-    nodes = boosted_tree_fit(spark, data_dir, output_dir)
+    nodes = boosted_tree_fit(spark, data_dir, output_dir, settings)
     return nodes.groupBy("tree_no").agg(
         F.count("leaf_value").alias("leaves"),
         F.max("node_depth").alias("depth"),
@@ -34,58 +37,77 @@ def form_model_trees(
     )
 
 
-def form_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_model_predictions(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Fit one model on all labelled forms, and give each new form its default probability."""
-    model = fit_trees(prepare_examples(read_labelled(spark, data_dir)), SHORT_TRAINING)
+    model = fit_validated(read_labelled(spark, data_dir), settings)
     return model.score(clean_applications(read_table(spark, data_dir, "application_test")))
 
 
-def form_model_best_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_model_best_trees(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The number of trees that each fold keeps, and its held-out AUC there."""
-    best = _validate(spark, data_dir).curves().where("is_best")
+    best = _validate(spark, data_dir, settings).curves().where("is_best")
     return best.select(FOLD, F.col("round_no").alias("trees"), "valid_auc")
 
 
-def form_model_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_model_out_of_fold(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Every labelled form's probability from the model that did not train on it."""
-    labelled, _ = split_by_label(_validate(spark, data_dir).scores(), TARGET)
+    labelled, _ = split_by_label(_validate(spark, data_dir, settings).scores(), TARGET)
     return labelled
 
 
-def form_model_fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_model_fold_average(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Every unlabelled form's probability, averaged over the fold models."""
-    _, unlabelled = split_by_label(_validate(spark, data_dir).scores(), TARGET)
+    _, unlabelled = split_by_label(_validate(spark, data_dir, settings).scores(), TARGET)
     return unlabelled.select(APPLICANT, PROBABILITY)
 
 
 def form_model_mean_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Each form column's mean number of splits per fold."""
-    return mean_importances(_importances(spark, data_dir, output_dir))
+    return mean_importances(_importances(spark, data_dir, output_dir, settings))
 
 
 def form_model_written_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Write the mean importances as CSV, highest first, and read them back."""
     folder = output_folder(spark, output_dir)
-    means = form_model_mean_importance(spark, data_dir, folder)
+    means = form_model_mean_importance(spark, data_dir, folder, settings)
     return write_ranking(means, f"{folder}/form_importance")
 
 
 def form_model_top_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """The per-fold importances of the strongest form columns."""
-    return top_feature_importances(_importances(spark, data_dir, output_dir))
+    return top_feature_importances(_importances(spark, data_dir, output_dir, settings))
 
 
-def _validate(spark: SparkSession, data_dir: str) -> CrossValidation:
+def _validate(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> CrossValidation:
     forms = read_applications(spark, data_dir).drop(TABLE_NO)
-    return cross_validate(prepare_examples(forms, FoldPlan()), SHORT_TRAINING)
+    return cross_validate(prepare_examples(forms, FoldPlan()), settings)
 
 
-def _importances(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _importances(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: BoostingSettings
+) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/form_models"
-    return fold_importances(spark, _validate(spark, data_dir).save_models(folder))
+    return fold_importances(spark, _validate(spark, data_dir, settings).save_models(folder))

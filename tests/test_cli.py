@@ -2,12 +2,14 @@
 
 import json
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom.cli import main
 from riskloom.storage import output_folder, shared_folder
+from riskloom.versions import published
 from tests.helpers import read_csv_parts
 
 
@@ -16,13 +18,20 @@ def test_list_describes_the_jobs(capsys):
     assert "roc_curve: The full ROC curve" in capsys.readouterr().out
 
 
-def test_run_takes_the_number_of_folds_and_needs_no_drop_list(spark, odd, tmp_path):
+def test_run_takes_its_options_and_needs_no_drop_list(spark, odd, tmp_path):
     shutil.copytree(odd, tmp_path / "data", ignore=shutil.ignore_patterns("feature_drop*"))
     folders = ["--input", str(tmp_path / "data"), "--output", str(tmp_path)]
-    main(["run", *folders, "--folds", "2", "--max-trees", "1"])
-    report = json.loads((tmp_path / "report.json").read_text())
+    options = "--folds 2 --max-trees 1 --min-leaf-rows 2 --min-split-gain 1e9 --source-rows 30"
+    main(["run", *folders, *options.split(), "--encoding", "bureau=drop_first"])
+    run = Path(published(spark, str(tmp_path)))
+    report = json.loads((run / "report.json").read_text())
     assert [entry["fold"] for entry in report["auc"]] == [0, 1, 2]
-    assert read_csv_parts(tmp_path / "submission")[0] == ["SK_ID_CURR", "TARGET"]
+    assert [fold["smallest_gain"] for fold in report["folds"]] == [None, None]
+    assert 0 < report["folds"][0]["train_rows"] + report["folds"][0]["valid_rows"] <= 30
+    assert read_csv_parts(run / "submission")[0] == ["SK_ID_CURR", "TARGET"]
+    levels = json.loads((run / "recipe.json").read_text())["vocabularies"]
+    assert "nan" in levels["bureau_balance"]["status"]
+    assert "nan" not in levels["bureau"]["credit_active"]
 
 
 def test_job_stores_the_result_beside_what_the_job_writes(spark, odd, tmp_path):

@@ -6,8 +6,11 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from riskloom.models import examples as layout
+from riskloom.models import validation as validating
 from riskloom.models.boosting import BoostingSettings, TreeModel, fit_trees
 from riskloom.models.examples import FoldPlan, prepare_examples
 from riskloom.models.importance import (
@@ -234,3 +237,27 @@ def test_three_rows_of_one_label_still_train(matrix):
 def test_training_without_labels_is_refused(matrix):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_trees(prepare_examples(matrix.where("target IS NULL")), SMALL)
+
+
+def test_the_model_does_not_depend_on_cores_or_input_partitions(matrix, monkeypatch):
+    monkeypatch.setattr(layout, "_MIN_CELLS_PER_TASK", 1500)
+    scores = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = fit_trees(prepare_examples(matrix.repartition(cores)), SMALL)
+        assert fitted.training_partitions == 5
+        scores.append(probabilities(fitted, matrix))
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_no_tree_is_measured_twice(examples, monkeypatch):
+    measured, measure = [], validating._auc_after_trees
+
+    def recording(reached, values, block):
+        measured.extend(block)
+        return measure(reached, values, block)
+
+    monkeypatch.setattr(validating, "_auc_after_trees", recording)
+    for _ in range(2):
+        cross_validate(replace(examples, folds=[1]), replace(SMALL, max_trees=50, patience=1))
+    assert len(measured) > 1 and measured == list(range(len(measured)))

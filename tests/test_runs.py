@@ -4,19 +4,23 @@ import json
 import shutil
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.features.matrix import FeatureRecipe
 from riskloom.models.boosting import BoostingSettings
 from riskloom.plans import training
 from riskloom.plans.catalog import expected_sql
 from riskloom.plans.features import prune_feature_matrix
-from riskloom.plans.runs import score_applicants
+from riskloom.plans.runs import run_default_risk, score_applicants, train_model
 from riskloom.plans.steps import form_model
+from riskloom.versions import published
 from tests.helpers import LABELLED, assert_same_rows, duck_rows, pairwise_auc, read_csv_parts
 
 TINY = BoostingSettings(max_trees=2, min_leaf_rows=5)
+SHORT = BoostingSettings(max_trees=10)
 
 UNLABELLED = """
     SELECT sk_id_curr, ext_source_2
@@ -28,9 +32,11 @@ UNLABELLED = """
 def full_run(spark, supplied, tmp_path_factory):
     """The output folder of a run that began with an earlier run's leftovers, and its submission."""
     folder = tmp_path_factory.mktemp("run")
-    (folder / "submission").mkdir()
-    (folder / "submission" / "part-left-over.csv").write_text("SK_ID_CURR,TARGET\n1,0.5\n")
-    return folder, training.default_risk_end_to_end(spark, supplied, str(folder)).collect()
+    stopped = folder / "version-00001" / "submission"
+    stopped.mkdir(parents=True)
+    (stopped / "part-left-over.csv").write_text("SK_ID_CURR,TARGET\n1,0.5\n")
+    submission = training.default_risk_end_to_end(spark, supplied, str(folder), SHORT).collect()
+    return Path(published(spark, str(folder))), submission
 
 
 def model_inputs(data_dir):
@@ -78,8 +84,9 @@ def test_a_debug_run_on_odd_rows_scores_but_writes_no_submission(spark, odd, tmp
     rows = training.default_risk_debug_run(spark, odd, str(tmp_path), TINY).collect()
     assert_same_rows([row[:2] for row in rows], duck_rows(odd, LABELLED))
     assert all(0 <= row.probability <= 1 for row in rows)
-    assert not (tmp_path / "submission").exists()
-    _, records = read_csv_parts(tmp_path / "feature_importance")
+    folder = Path(published(spark, str(tmp_path)))
+    assert not (folder / "submission").exists()
+    _, records = read_csv_parts(folder / "feature_importance")
     assert sorted(name for name, _ in records) == model_inputs(odd)
 
 
@@ -110,6 +117,8 @@ def test_fold_models_disagree_around_their_mean(spark, supplied):
         own = [row.probability for row in rows]
         assert sorted(row.fold for row in rows) == [1, 2, 3, 4, 5]
         assert rows[0][3:] == pytest.approx((statistics.mean(own), statistics.stdev(own)))
+    by_fold = zip(*([row.probability for row in sorted(rows)] for rows in by_applicant.values()))
+    assert len(set(by_fold)) == 5
 
 
 def test_a_saved_model_scores_without_the_training_applications(spark, odd, tmp_path):
@@ -132,14 +141,14 @@ def test_a_saved_model_scores_without_the_training_applications(spark, odd, tmp_
 
 
 def test_exported_trees_keep_their_limits_and_start_from_a_rating(spark, supplied):
-    trees = sorted(form_model.form_model_trees(spark, supplied).collect())
+    trees = sorted(form_model.form_model_trees(spark, supplied, settings=SHORT).collect())
     assert [tree.tree_no for tree in trees] == list(range(1, len(trees) + 1))
     assert all(tree.leaves <= 34 and tree.depth <= 8 for tree in trees)
     assert trees[0].root_feature.startswith("ext_source")
 
 
 def test_each_folds_curve_marks_its_earliest_best_point(spark, data_dir, tmp_path):
-    rows = sorted(training.boosting_round_curve(spark, data_dir, str(tmp_path)).collect())
+    rows = sorted(training.boosting_round_curve(spark, data_dir, str(tmp_path), SHORT).collect())
     for fold in range(1, 6):
         own = [row for row in rows if row.fold == fold]
         assert [row.round_no for row in own] == list(range(1, len(own) + 1))
@@ -158,19 +167,19 @@ def test_the_parameter_search_scores_every_row_and_marks_one_winner(spark, suppl
 
 def test_the_form_model_gives_safer_ratings_a_lower_risk(spark, supplied):
     for job in (form_model.form_model_predictions, form_model.form_model_fold_average):
-        assert_safer_ratings_get_lower_risk(supplied, dict(job(spark, supplied).collect()))
+        assert_safer_ratings_get_lower_risk(supplied, dict(job(spark, supplied, SHORT).collect()))
 
 
 def test_the_form_models_best_points_are_the_aucs_of_its_out_of_fold_scores(spark, supplied):
-    scores = form_model.form_model_out_of_fold(spark, supplied).collect()
-    for fold, _, auc in form_model.form_model_best_trees(spark, supplied).collect():
+    scores = form_model.form_model_out_of_fold(spark, supplied, SHORT).collect()
+    for fold, _, auc in form_model.form_model_best_trees(spark, supplied, SHORT).collect():
         own = [(row.target, row.probability) for row in scores if row.fold == fold]
         assert auc == pytest.approx(pairwise_auc(*zip(*own)))
 
 
-def test_the_form_models_top_features_lead_its_written_ranking(spark, supplied):
-    written = form_model.form_model_written_ranking(spark, supplied).collect()
-    top = form_model.form_model_top_features(spark, supplied).where("fold = 1")
+def test_the_form_models_top_features_lead_its_written_ranking(spark, supplied, settings=SHORT):
+    written = form_model.form_model_written_ranking(spark, supplied, settings=SHORT).collect()
+    top = form_model.form_model_top_features(spark, supplied, settings=SHORT).where("fold = 1")
     expected = [(*row, rank_no) for rank_no, row in enumerate(written[:40], start=1)]
     assert_same_rows(top.select("feature_name", "mean_importance", "rank_no"), expected)
 
@@ -193,3 +202,32 @@ def test_elimination_writes_a_drop_list_of_the_removed_features(spark, odd, tmp_
     assert {row.feature_name for row in fates} > set(model_inputs(odd))
     removed = [(row.feature_name,) for row in fates if row.removed_in_round]
     assert_same_rows(spark.read.parquet(str(tmp_path / "proposed_drop_list")), removed)
+
+
+def test_from_ten_thousand_labels_the_run_is_accurate_and_led_by_the_ratings(
+    spark, supplied_large, tmp_path
+):
+    result = run_default_risk(spark, supplied_large, str(tmp_path), settings=BoostingSettings(3))
+    for fold in result.folds.collect():
+        assert fold.train_rows + fold.valid_rows >= 10_000
+        assert 0.65 < fold.pooled_auc < fold.train_auc < 0.95
+    strongest = result.importances.orderBy("gain_share").tail(5)
+    assert all("ext_source" in row.feature_name for row in strongest)
+
+
+def test_a_stopped_rerun_or_retraining_leaves_the_earlier_version_whole(
+    spark, odd, full_run, tmp_path, monkeypatch
+):
+    def save_and_stop(*arguments):
+        save(*arguments)
+        raise InterruptedError
+
+    save, runs = FeatureRecipe.save, str(full_run[0].parent)
+    monkeypatch.setattr(FeatureRecipe, "save", save_and_stop)
+    with pytest.raises(InterruptedError):
+        run_default_risk(spark, odd, runs, settings=TINY)
+    assert published(spark, runs) == str(full_run[0])
+    with pytest.raises(InterruptedError):
+        train_model(spark, odd, str(tmp_path), TINY, trees=1)
+    with pytest.raises(FileNotFoundError, match="completely written"):
+        score_applicants(spark, odd, str(tmp_path), str(tmp_path))

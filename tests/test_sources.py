@@ -6,7 +6,9 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.features.matrix import learn_recipe
 from riskloom.functions.csv_fields import NULL_SPELLINGS
+from riskloom.plans.categories import category_vocabulary
 from riskloom.plans.loading import (
     bureau_csv_load,
     bureau_delivery_upsert,
@@ -19,9 +21,9 @@ from riskloom.sources.deliveries import CreditRegister, load_reports
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.predictions import read_prediction_files
 from riskloom.sources.schemas import HISTORY_TABLES, SOURCE_SCHEMAS
-from riskloom.sources.tables import cut_short, read_table
+from riskloom.sources.tables import cut_short, read_sources, read_table
 from riskloom.storage import small_table
-from tests.helpers import assert_same_rows, duck, duck_rows
+from tests.helpers import assert_same_rows, duck, duck_rows, settings
 
 
 def export_as_csv(data_dir, folder):
@@ -85,7 +87,7 @@ def test_awkward_text_and_every_digit_survive_a_round_trip(spark, tmp_path):
     assert sorted(write_csv(table, str(tmp_path / "t")).collect(), key=str) == sorted(
         table.collect(), key=str
     )
-    assert_same_rows(read_csv(spark, str(tmp_path / "t"), dict(table.dtypes), multiline=True), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path / "t"), dict(table.dtypes)), rows)
 
 
 def test_prediction_files_may_name_and_place_their_score_as_they_like(spark, tmp_path):
@@ -199,3 +201,56 @@ def test_a_linked_sample_draws_a_tenth_of_each_half_of_the_ids(spark, supplied):
     ids = sorted(key for (key,) in duck_rows(supplied, sql))
     for part in (ids, ids[: len(ids) // 2], ids[len(ids) // 2 :]):
         assert abs(len(chosen.intersection(part)) - len(part) / 10) <= 1 + 1.2 * len(part) ** 0.5
+
+
+def test_only_a_file_with_a_quoted_line_break_is_read_in_one_piece(spark, tmp_path):
+    folder, header = tmp_path / "a b" / "bureau_balance.csv", "SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n"
+    folder.mkdir(parents=True)
+    (folder / "plain.csv").write_text(header + '1,-3.0,"a,""b"""\n' * 3000)
+    (folder / "broken.csv").write_text(header + '2,0,"two\nlines"\n3\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_table(spark, str(folder.parent), "bureau_balance")
+        assert rows.count() == 3002
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_same_rows(rows.distinct(), [(1, -3, 'a,"b"'), (2, 0, "two\nlines"), (3, None, None)])
+
+
+@pytest.mark.parametrize(("record", "complaint"), [("1,2,3", "too many"), ("1.5,2", "1.5")])
+def test_surplus_fields_and_fractional_counts_fail_the_read(spark, tmp_path, record, complaint):
+    (tmp_path / "counts.csv").write_text(f"A,B\n{record}\n")
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path / "counts.csv"), {"a": "int", "b": "int"}).collect()
+
+
+def test_an_extra_text_column_stays_text_where_it_is_empty(spark, odd, tmp_path):
+    export_as_csv(odd, tmp_path / "csv")
+    for name, note in (("application_train", "call back"), ("application_test", "")):
+        columns = list(SOURCE_SCHEMAS[name])
+        text = f"{','.join(columns)},NOTE\n1{',' * len(columns)}{note}\n"
+        (tmp_path / "csv" / f"{name.upper()}.csv").write_text(text)
+    folder = str(tmp_path / "csv")
+    sources = read_sources(spark, folder, ["application_train", "application_test"])
+    assert ("note", "string") in sources.pop("application_test").dtypes
+    types = learn_recipe(sources).column_types
+    (alone,) = read_sources(spark, folder, ["application_test"], types).values()
+    assert ("note", "string") in alone.dtypes
+
+
+def test_a_saved_vocabulary_takes_the_place_of_learning_one(spark, odd, supplied):
+    saved = category_vocabulary(spark, odd)
+    recipe = learn_recipe(read_sources(spark, supplied), saved_vocabulary=saved)
+    assert recipe.vocabularies == learn_recipe(read_sources(spark, odd)).vocabularies
+
+
+def test_one_key_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2)
+    table.upsert(spark.range(500).selectExpr("id", "0 AS value"), 0)
+    one_key = spark.range(7, 8)
+    for version in (1, 2):
+        table.upsert(one_key.selectExpr("id", f"{version} AS value"), version)
+    assert len(list(tmp_path.glob("*0/changes/*=*"))) == 16
+    assert len(list(tmp_path.glob("*2/merged/*=*"))) == 1
+    found = table.lookup(one_key)
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
+    assert_same_rows(found, [(7, 2)])
+    assert table.read().count() == 500
