@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import asdict
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +96,21 @@ def stacked_blend(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return table.select(APPLICANT, stacker.probability().alias(TARGET))
 
 
+def score_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the blend into a default probability by isotonic regression, and save that mapping."""
+    blend = weighted_sum(BLEND_WEIGHTS).alias("blend")
+    table = complete_score_table(_predictions(spark, data_dir), APPLICANT, MODELS)
+    training = checkpointed(_validation_table(spark, data_dir).select(blend, TARGET))
+    if training.isEmpty():
+        return table.select(APPLICANT, blend, F.lit(0.0).alias("probability")).limit(0)
+    learner = IsotonicRegression(featuresCol="blend", labelCol=TARGET, predictionCol="probability")
+    mapping = learner.fit(training)
+    mapping.write().overwrite().save(f"{output_folder(spark, output_dir)}/calibration")
+    return mapping.transform(table.select(APPLICANT, blend))
+
+
 def blend_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each prediction file for the faults that would lose, multiply or blank applicants."""
     return audit_scores(_predictions(spark, data_dir), APPLICANT)

@@ -1,27 +1,42 @@
 """Jobs on category levels. Their results are long tables, since the levels depend on the data."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.applications import CODED_COLUMNS
 from riskloom.features.balances import summarize_card_months
 from riskloom.features.bureau import status_shares, summarize_credits, summarize_months
-from riskloom.features.matrix import category_sources
+from riskloom.features.matrix import build_stages, category_sources, join_stages, learn_recipe
+from riskloom.features.pruning import model_inputs
 from riskloom.features.vocabularies import ENCODINGS, vocabulary_of
 from riskloom.functions.names import feature_columns, quoted, statistic_name
 from riskloom.operators.aggregate import Block, summarize
-from riskloom.operators.columns import as_feature_rows, select_columns
+from riskloom.operators.columns import as_feature_rows, melt, select_columns
 from riskloom.operators.encoding import (
     Encoding,
     collect_vocabularies,
     indicator_names,
     set_indicators,
+    sparse_shares,
     vocabulary_table,
 )
 from riskloom.plans.inputs import read_applications
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, SOURCE_SCHEMAS
 from riskloom.sources.tables import read_sources, read_table
-from riskloom.storage import output_folder, write_table
+from riskloom.storage import output_folder, small_table, write_table
+
+# The opposite of each stage's default treatment of the first level, and of nulls for some.
+ALTERNATIVE_ENCODINGS = {
+    "application": Encoding(drop_first=True),
+    "bureau": Encoding(null_level=False, drop_first=True),
+    "bureau_balance": Encoding(null_level=False, drop_first=True),
+    "previous_application": Encoding(drop_first=True),
+    "pos_cash_balance": Encoding(),
+    "credit_card_balance": Encoding(),
+}
 
 _INDICATOR_STATISTICS = {
     "min": "int",
@@ -41,6 +56,34 @@ def category_vocabulary(
     return write_table(table, f"{output_folder(spark, output_dir)}/category_vocabulary")
 
 
+def stage_encoding_options(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encodings: Mapping[str, Encoding] = ALTERNATIVE_ENCODINGS,
+) -> DataFrame:
+    """Write the matrix with other encodings, and total every feature that comes from a category."""
+    sources = read_sources(spark, data_dir)
+    recipe = learn_recipe(sources, encodings)
+    stages = build_stages(sources, recipe)
+    matrix = write_table(join_stages(stages), f"{output_folder(spark, output_dir)}/feature_matrix")
+
+    no_levels = {source: {} for source in recipe.vocabularies}
+    numeric = build_stages(sources, replace(recipe, vocabularies=no_levels))
+    months = summarize_months(sources["bureau_balance"], recipe.vocabularies["bureau_balance"])
+    monthly = {statistic_name("buro", share, "mean") for share in status_shares(months)}
+    origins = {
+        feature: "bureau_balance" if feature in monthly else stage
+        for stage, rows in stages.items()
+        for feature in sorted(set(model_inputs(rows)) - set(model_inputs(numeric[stage])))
+    }
+    listed = [(number, origins[feature], feature) for number, feature in enumerate(origins)]
+    names = small_table(spark, listed, "column_no int, source_name string, feature_name string")
+    figures = F.count("value").alias("value_count"), F.sum("value").alias("value_sum")
+    totals = melt(matrix, list(origins)).groupBy("column_no").agg(*figures)
+    return names.join(totals, "column_no", "left").drop("column_no").fillna(0)
+
+
 def application_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the indicators that are set for each applicant, with every first level dropped."""
     applications = read_applications(spark, data_dir).drop(*CODED_COLUMNS)
@@ -66,7 +109,7 @@ def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's share of earlier applications in every level that the applicant has."""
-    return _shares(spark, data_dir, "previous_application", "prev").where("feature_value > 0")
+    return sparse_shares(read_table(spark, data_dir, "previous_application"), APPLICANT, "prev")
 
 
 def pos_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +120,8 @@ def pos_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bureau credit's span and length in months, and the shares of the statuses it had."""
     months = read_table(spark, data_dir, "bureau_balance")
-    summary = summarize_months(months, vocabulary_of("bureau_balance", months))
-    is_share = F.col("feature_name").isin(status_shares(summary))
-    return as_feature_rows(summary, CREDIT).where(~is_share | (F.col("feature_value") > 0))
+    span = as_feature_rows(summarize_months(months, {}), CREDIT)
+    return span.union(sparse_shares(months, CREDIT))
 
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:

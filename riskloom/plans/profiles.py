@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from riskloom.features.applications import EMPLOYER, INCOME, TABLE_NO
 from riskloom.features.balances import summarize_card_months
-from riskloom.features.matrix import applications_of, build_stages, learn_recipe
+from riskloom.features.matrix import applications_of, build_matrix, build_stages, learn_recipe
 from riskloom.features.pruning import model_inputs
 from riskloom.functions.arithmetic import difference
 from riskloom.operators.aggregate import count_rows_per_key
 from riskloom.operators.cleaning import stack, stack_tagged
 from riskloom.operators.columns import numeric_columns, text_columns
 from riskloom.operators.correlation import correlate_columns
+from riskloom.operators.drift import stability_index
 from riskloom.operators.joins import attach
 from riskloom.operators.profiling import audit_link, per_level, profile_numbers
 from riskloom.operators.quantiles import group_median
@@ -76,6 +77,16 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged({name: estimate(rows) for name, rows in sources.items()}, "table_name")
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far every feature has moved between the training and the scoring applicants."""
+    sources = read_sources(spark, data_dir)
+    matrix = build_matrix(sources)
+    training = sources["application_train"].select(APPLICANT, F.lit(True).alias("in_train"))
+    flagged = attach(matrix, training, APPLICANT).withColumn("in_train", F.isnotnull("in_train"))
+    report = stability_index(flagged, model_inputs(matrix), "in_train")
+    return report.toDF("feature_name", "bin_count", "train_nulls", "test_nulls", "stability_index")
+
+
 def feature_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature of the full matrix, to find empty, constant and infinite ones.
 
