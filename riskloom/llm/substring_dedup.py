@@ -221,7 +221,9 @@ def _settle_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _sort_shard(window: int, fragments: pa.RecordBatch) -> Columns:
-    """The spans of a shard's repeated suffixes, and those that were settled before."""
+    """A shard's repeated spans. Each distinct fragment enters its suffix array once."""
+    arrived_settled = fragments.filter(fragments["fragment"].is_null())
+    fragments = pa.concat_batches([arrived_settled, _settle_copies(fragments.drop_null())])
     settled = fragments.filter(fragments["fragment"].is_null()).drop_columns("fragment")
     place = ["id", "variant", "start"]
     fragments = fragments.drop_null().sort_by([(name, "ascending") for name in place])
