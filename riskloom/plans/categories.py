@@ -28,7 +28,7 @@ from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, SOUR
 from riskloom.sources.tables import read_sources, read_table
 from riskloom.storage import output_folder, small_table, write_table
 
-# The opposite of each stage's default treatment of the first level, and of nulls for some.
+# Options that differ from the default in every stage that has categories.
 ALTERNATIVE_ENCODINGS = {
     "application": Encoding(drop_first=True),
     "bureau": Encoding(null_level=False, drop_first=True),
