@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.missing import ColumnOrName
 
+# Up to this length, generated code scans a list faster than a bisection is interpreted.
+_SCANNED_CHOICES = 64
+
 
 def pick(choices: Sequence[object], position: ColumnOrName, as_type: str = "string") -> Column:
     """The choice at a position counted from 0; null if there is none."""
@@ -16,8 +19,24 @@ def pick(choices: Sequence[object], position: ColumnOrName, as_type: str = "stri
 
 def place_among(value: Column, choices: Sequence[str]) -> Column:
     """The place of a text value among the choices, from 0; -1 if it is null or not among them."""
-    found = F.array_position(constant_array(choices, "string"), value)
-    return (F.zeroifnull(found) - 1).cast("int")
+    if len(choices) <= _SCANNED_CHOICES:
+        found = F.array_position(constant_array(choices, "string"), value)
+        return (F.zeroifnull(found) - 1).cast("int")
+    rising = sorted((choice, place) for place, choice in enumerate(choices))
+    below = count_below(value, constant_array([text for text, _ in rising], "string"), len(rising))
+    # A map of one entry checks the match and gives the place, so the bisection runs only once.
+    nearest = pick([{text: place} for text, place in rising], below, "map<string, int>")
+    return F.coalesce(F.try_element_at(nearest, value), F.lit(-1))
+
+
+def count_below(value: Column, rising: Column, max_length: int) -> Column:
+    """How many elements of a sorted array are below a value, by bisection; 0 if either is null."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(rising, below + step - 1) < value, below + step).otherwise(below)
+
+    steps = [1 << bit for bit in reversed(range(max_length.bit_length()))]
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
 
 
 def constant_array(values: Sequence[object], element_type: str) -> Column:
