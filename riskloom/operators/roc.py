@@ -9,20 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import constant_array, count_below
 from riskloom.functions.missing import number
 from riskloom.operators.columns import melt, with_column_names
 from riskloom.operators.ordering import (
     SLICE,
-    sliced,
     task_per_slice,
     total_before,
     with_row_number,
     with_running_totals,
 )
 from riskloom.operators.sketches import RANK_ERROR, STAND_INS, stand_in_values
+from riskloom.session import shuffle_partitions
 
 _CLASSES = ("positives", "negatives")
 
+# A cut between slices is misplaced by at most this part of a slice.
+_CUT_PRECISION = 20
+
 # Replacing a class by stand-in values moves the AUC by at most their rank error, and both are.
 APPROX_AUC_ERROR = 2 * RANK_ERROR
 
@@ -33,7 +37,7 @@ def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     It is the share of positive-negative pairs that the positive wins, ties counting half. The
     pairs are counted from running totals, never formed: first inside each slice, then across.
     """
-    counts = sliced(_count_per_score(rows, label, score, by), by, ["score"])
+    counts = _sliced_by_score(_count_per_score(rows, label, score, by))
     slices = _count_wins(task_per_slice(counts), [*by, SLICE])
     across = F.col("positives").cast("double") * total_before("negatives", by, [SLICE])
     totals = _add_up(slices.withColumn("wins", F.col("wins") + across), by)
@@ -108,6 +112,21 @@ def _count_per_score(
     return per_score.agg(count(1).alias("positives"), count(0).alias("negatives"))
 
 
+def _sliced_by_score(counts: DataFrame) -> DataFrame:
+    """Add `SLICE` from approximate quantiles of the scores, without moving a row.
+
+    The cuts are found once per query, so a retried task sees the same ones. They only balance the
+    work and have no bearing on the result.
+    """
+    slices = shuffle_partitions(counts.sparkSession)
+    shares = constant_array([cut / slices for cut in range(1, slices + 1)], "double")
+    # Reading both classes lets Spark serve the cuts from the shuffle that made the counts.
+    counted = F.when(F.col("positives") + F.col("negatives") > 0, F.col("score"))
+    cuts = counts.agg(F.percentile_approx(counted, shares, _CUT_PRECISION * slices)).scalar()
+    place = count_below(F.col("score"), F.col("cuts"), slices)
+    return counts.withColumn("cuts", cuts).withColumn(SLICE, place).drop("cuts")
+
+
 def _count_wins(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     beaten = total_before("negatives", within, ["score"]) + F.col("negatives") / 2
     return _add_up(counts.withColumn("wins", F.col("positives") * beaten), within)

@@ -8,7 +8,7 @@ import pytest
 from riskloom.operators.roc import approx_roc_auc, auc_of_columns, roc_auc
 from riskloom.plans.evaluation import approx_auc, auc_pooled
 from riskloom.storage import small_table
-from tests.helpers import assert_same_rows, pairwise_auc
+from tests.helpers import assert_same_rows, pairwise_auc, physical_plan
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -50,6 +50,14 @@ def test_exact_auc_equals_counting_all_pairs(spark, samples):
     assert_same_rows(aucs.select("model", "auc"), expected)
 
 
+def test_exact_auc_reads_the_rows_once_and_moves_their_counts_once(spark):
+    rows = spark.range(10_000).selectExpr("id % 3 AS model", "id % 2 AS label", "sin(id) AS score")
+    aucs = roc_auc(rows, "label", "score", ["model"])
+    aucs.collect()
+    plan = physical_plan(aucs)
+    assert "ReusedExchange" in plan and "rangepartitioning" not in plan
+
+
 def test_approximate_bounds_enclose_the_exact_auc(spark, samples):
     for row in approx_roc_auc(table_of(spark, samples), "label", "score", ["model"]).collect():
         labels, scores = samples[row.model]
