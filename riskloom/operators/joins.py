@@ -4,18 +4,25 @@ A side is broadcast only once it has been measured to be small, by Spark or here
 stay balanced when it is not.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.lookups import constant_array, count_below, pick
 from riskloom.functions.names import quoted, unused_name
 from riskloom.session import shuffle_partitions
 
-HOT_KEY_SHARE = 0.01
 MAX_BROADCAST_ROWS = 200_000
 
+# A hot key is split into pieces, this many of which fill an average task.
+PIECES_PER_TASK = 4
+_MIN_PIECE_ROWS = 16
+_MAX_PIECES = 100_000
+_COUNTERS_PER_PIECE = 10
+
 
 def attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join a summary onto a table, where both have one row per key.
@@ -41,29 +48,50 @@ def attach_all(rows: DataFrame, summaries: Iterable[DataFrame], key: str) -> Dat
 
 
 def join_many_to_one(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, when a few keys may hold most of the rows.
 
-    A first pass over the key finds those with more than `HOT_KEY_SHARE` of the rows; there can
-    be no more than a hundred. Their rows are salted over all shuffle partitions and only their
-    lookup rows are repeated.
+    A first pass over the key finds those that would unbalance a task, however many tasks there
+    are. Each is salted into as many pieces as its rows need, and its lookup row is repeated once
+    per piece. Without such keys this is a plain join. The first pass reads `key_source`, if a
+    table that is cheaper to compute than `rows` has the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     aligned = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     fingerprint = F.xxhash64(*keys)
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
-    salt, salts = unused_name("_salt", rows, lookup), shuffle_partitions(rows.sparkSession)
-
-    salted = rows.withColumn(salt, F.when(is_hot, row_salt(rows, F.lit(salts))).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    hot = hot_key_pieces(rows if key_source is None else key_source, fingerprint)
+    if not hot:
+        return rows.join(aligned, keys, how)
+
+    rising = sorted(hot)
+    place = count_below(fingerprint, constant_array(rising, "bigint"), len(rising))
+    pieces = pick([hot[key] for key in rising], place, "int")
+    is_hot, salt = fingerprint.isin(rising), unused_name("_salt", rows, lookup)
+    salted = rows.withColumn(salt, F.when(is_hot, row_salt(rows, pieces)).otherwise(0))
+    last_salt = F.when(is_hot, pieces - 1).otherwise(0)
     repeated = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def hot_key_pieces(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The integer keys that need more than one piece, and how many, from a frequent-items sketch.
+
+    The pieces of all such keys add up to at most twice `PIECES_PER_TASK` per shuffle partition.
+    """
+    pieces = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
+    sketch = F.expr(f"approx_top_k(key, {pieces}, {_COUNTERS_PER_PIECE * pieces})")
+    total, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
+    piece_rows = max(total / pieces, _MIN_PIECE_ROWS)
+    return {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a narrow lookup if it turns out to have few rows; otherwise leave it as it is.
 

@@ -1,10 +1,16 @@
 """Joins keep their results whole and their tasks even."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.functions.names import feature_names, named
-from riskloom.operators.joins import attach_all, broadcast_if_small, join_many_to_one
-from tests.helpers import assert_same_rows, largest_task_share, physical_plan
+from riskloom.operators.joins import (
+    attach_all,
+    broadcast_if_small,
+    hot_key_pieces,
+    join_many_to_one,
+)
+from tests.helpers import assert_same_rows, largest_task_share, physical_plan, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -35,6 +41,19 @@ def test_salting_keeps_exact_copies_from_many_partitions_apart(spark):
     assert largest_task_share(join_many_to_one(copies, lookup(spark), "key")) < 0.4
 
 
+def test_what_counts_as_hot_follows_the_number_of_tasks(spark):
+    key = F.expr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 1000 = 1 THEN -2 ELSE id END")
+    rows = spark.range(1_000_000)
+    assert hot_key_pieces(rows, key) == {}
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        assert hot_key_pieces(rows, key) == pytest.approx({-1: 160, -2: 32}, abs=1)
+
+
+def test_even_keys_are_not_salted(spark):
+    even = spark.range(8000).selectExpr("id % 1000 AS key")
+    assert "_salt" not in physical_plan(join_many_to_one(even, lookup(spark), "key"))
+
+
 def test_joining_no_rows_gives_no_rows(spark):
     assert join_many_to_one(hot_rows(spark).limit(0), lookup(spark), "key").count() == 0
 
