@@ -16,7 +16,7 @@ from riskloom.functions.lookups import pick
 from riskloom.functions.missing import number
 from riskloom.functions.names import quoted
 from riskloom.operators.columns import melt
-from riskloom.operators.correlation import correlate_columns
+from riskloom.operators.correlation import pearson
 from riskloom.operators.quantiles import with_relative_rank
 from riskloom.operators.roc import auc_of_columns, roc_auc
 from riskloom.session import shuffle_partitions
@@ -115,20 +115,27 @@ def greedy_picks(table: DataFrame, label: str, models: Sequence[str], picks: int
 
 
 def correlate_models(scores: DataFrame, key: str) -> DataFrame:
-    """How alike every two models' highest scores are, over the keys that both score."""
+    """How alike every two models' highest scores are, over the keys that both score.
+
+    The pairs are added up by the task that forms them, so only one row per pair is shuffled.
+    """
     usable = usable_scores(scores, key)
     found = collect_bounded(usable.select(MODEL).distinct(), MAX_MODELS, "models")
     models = sorted(row[MODEL] for row in found)
-    columns = [f"{n:04d}" for n in range(len(models))]
-    highest = (F.max(_score_of(model)).alias(column) for model, column in zip(models, columns))
-    table = usable.groupBy(key).agg(F.count("*"), *highest)
-    return correlate_columns(table, columns).select(
-        pick(models, F.col("column_a").cast("int")).alias("model_a"),
-        pick(models, F.col("column_b").cast("int")).alias("model_b"),
-        F.col("row_count").alias("shared_ids"),
-        "correlation",
-        "mean_abs_difference",
+    highest = F.array(*(F.max(_score_of(model)) for model in models)).cast("array<double>")
+    table = usable.groupBy(key).agg(highest.alias("scores"))
+    pairs = (
+        table.select("scores", F.posexplode_outer("scores").alias("a", "score_a"))
+        .select("a", "score_a", F.posexplode_outer("scores").alias("b", "score_b"))
+        .where("a < b AND score_a IS NOT NULL AND score_b IS NOT NULL")
+    )
+    compared = pairs.groupBy("a", "b").agg(
+        F.count("*").alias("shared_ids"),
+        pearson("score_a", "score_b").alias("correlation"),
+        F.avg(F.abs(F.col("score_a") - F.col("score_b"))).alias("mean_abs_difference"),
     )
+    names = pick(models, "a").alias("model_a"), pick(models, "b").alias("model_b")
+    return compared.select(*names, "shared_ids", "correlation", "mean_abs_difference")
 
 
 def audit_scores(scores: DataFrame, key: str) -> DataFrame:

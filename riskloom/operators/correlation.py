@@ -16,6 +16,13 @@ _MOMENTS = (
 )
 
 
+def pearson(a: str, b: str) -> Column:
+    """The correlation of two filled columns over a group; null if either is constant."""
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    value = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when(both_vary, _within_one(value))
+
+
 def correlate_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per two columns that share a row, `column_a` before `column_b` in code-point order.
 
@@ -55,11 +62,15 @@ def correlate_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         pick(names, F.col("a").cast("int")).alias("column_a"),
         pick(names, F.col("b").cast("int")).alias("column_b"),
         "row_count",
-        F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
+        _within_one(F.col("r")).alias("correlation"),
         "mean_abs_difference",
     )
 
 
+def _within_one(value: Column) -> Column:
+    return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)
+
+
 def _moments_of_partition(
     width: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -116,6 +116,15 @@ def test_models_that_share_no_id_are_not_compared(spark, rows):
     assert correlate_models(scores, "sk_id_curr").count() == 0
 
 
+def test_models_are_compared_without_python_workers(spark):
+    rows = [(n, "m1", n / 4) for n in range(4)] + [(n, "m2", 1 - n / 4) for n in range(3)]
+    rows += [(0, "m3", 0.1), (1, "m3", 0.1), (1, "m3", 0.0), (2, "m3", None)]
+    compared = correlate_models(small_table(spark, rows, ddl("model_scores")), "sk_id_curr")
+    constant = [("m1", "m3", 2, None, 0.125), ("m2", "m3", 2, None, 0.775)]
+    assert_same_rows(compared, [("m1", "m2", 3, -1.0, 0.5), *constant])
+    assert "Arrow" not in physical_plan(compared)
+
+
 def test_equal_repeats_of_one_id_are_spread_over_tasks(spark, at_scale):
     scores = small_table(spark, [(7, model, 0.5) for model in MODELS] * 6, ddl("model_scores"))
     aligned = align_scores(scores.coalesce(1), "sk_id_curr", MODELS)
