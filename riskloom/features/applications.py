@@ -1,9 +1,9 @@
 """Features of the application form itself."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from operator import call
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import ratio, smoothed_ratio
@@ -18,11 +18,21 @@ from riskloom.operators.cleaning import (
     stack_tagged,
 )
 from riskloom.operators.columns import drop_columns, names_containing, numeric_columns
-from riskloom.operators.encoding import MAX_LEVELS, Vocabulary, apply_codes, learn_codes, one_hot
+from riskloom.operators.encoding import (
+    MAX_LEVELS,
+    Vocabulary,
+    apply_codes,
+    code_table,
+    join_codes,
+    learn_codes,
+    one_hot,
+)
+from riskloom.operators.joins import join_many_to_one
 from riskloom.operators.quantiles import group_median
 from riskloom.session import concurrently
 from riskloom.sources.schemas import APPLICANT, NO_SUCH_DAY, TARGET
-from riskloom.storage import collect_bounded, read_json, write_json
+from riskloom.storage import collect_bounded, read_json, write_json, write_table
+from riskloom.versions import new_version, published
 
 INCOME = "amt_income_total"
 EMPLOYER = "organization_type"
@@ -46,15 +56,6 @@ class ApplicationStatistics:
     mean_rating_spread: float | None
     codes: dict[str, list[str]]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the statistics as one JSON file."""
-        write_json(spark, asdict(self), path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ApplicationStatistics":
-        """Read statistics that `save` wrote."""
-        return cls(**read_json(spark, path))
-
 
 def clean_applications(rows: DataFrame) -> DataFrame:
     """Remove forms with gender XNA, and turn NaN and the "no job" placeholder into null."""
@@ -77,17 +78,13 @@ def learn_statistics(applications: DataFrame) -> ApplicationStatistics:
     """Learn the medians, the fill value and the codes from `stack_applications` rows."""
 
     def median_incomes() -> dict[str, float | None]:
-        medians = group_median(applications, EMPLOYER, INCOME).select(EMPLOYER, "median")
+        medians = _median_incomes(applications)
         return dict(sorted(collect_bounded(medians, MAX_LEVELS, "employer types")))
 
-    def mean_rating_spread() -> float | None:
-        spreads = applications.select(row_std(RATINGS).alias("spread"))
-        return column_mean(spreads, "spread").first()["mean"]
-
     def codes() -> dict[str, list[str]]:
         return learn_codes(applications, CODED_COLUMNS, [TABLE_NO, APPLICANT])
 
-    parts = (median_incomes, mean_rating_spread, codes)
+    parts = (median_incomes, lambda: _mean_rating_spread(applications), codes)
     return ApplicationStatistics(*concurrently(applications.sparkSession, call, parts))
 
 
@@ -98,15 +95,31 @@ def apply_statistics(applications: DataFrame, statistics: ApplicationStatistics)
     """
     medians = statistics.median_incomes
     employer_no = place_among(F.col(EMPLOYER), list(medians))
-    fill = F.lit(statistics.mean_rating_spread).cast("double")
-    with_spread = applications.withColumn("new_scores_std", row_std(RATINGS))
-    return apply_codes(with_spread, statistics.codes).withColumns(
-        {
-            "new_inc_by_org": pick(list(medians.values()), employer_no, "double"),
-            "new_scores_std": F.coalesce("new_scores_std", fill),
-            "std_filled": F.col("new_scores_std").isNull(),
-        }
-    )
+    median = pick(list(medians.values()), employer_no, "double")
+    filled = _with_rating_spread(applications, statistics.mean_rating_spread)
+    return apply_codes(filled, statistics.codes).withColumn("new_inc_by_org", median)
+
+
+def publish_statistics(applications: DataFrame, folder: str) -> None:
+    """Learn what `learn_statistics` does as lookup tables, for any number of levels."""
+    spark, order = applications.sparkSession, [TABLE_NO, APPLICANT]
+    with new_version(spark, folder) as version:
+        parts = (
+            lambda: write_table(_median_incomes(applications), f"{version}/median_incomes"),
+            lambda: write_table(code_table(applications, CODED_COLUMNS, order), f"{version}/codes"),
+            lambda: write_json(spark, _mean_rating_spread(applications), f"{version}/spread.json"),
+        )
+        concurrently(spark, call, parts)
+
+
+def join_statistics(applications: DataFrame, folder: str) -> DataFrame:
+    """Do what `apply_statistics` does by joining the tables that `publish_statistics` wrote."""
+    spark = applications.sparkSession
+    version = published(spark, folder)
+    medians = spark.read.parquet(f"{version}/median_incomes").toDF(EMPLOYER, "new_inc_by_org")
+    coded = join_codes(applications, spark.read.parquet(f"{version}/codes"), CODED_COLUMNS)
+    joined = join_many_to_one(coded, medians, EMPLOYER, "left", key_source=applications)
+    return _with_rating_spread(joined, read_json(spark, f"{version}/spread.json"))
 
 
 def document_flags(applications: DataFrame) -> list[str]:
@@ -152,3 +165,21 @@ def build_application_features(
     spent = [*spent_document_flags(applications), TABLE_NO, "std_filled"]
     encoded, _ = one_hot(drop_columns(derived, spent), vocabulary)
     return encoded
+
+
+def _median_incomes(applications: DataFrame) -> DataFrame:
+    return group_median(applications, EMPLOYER, INCOME).select(EMPLOYER, "median")
+
+
+def _mean_rating_spread(applications: DataFrame) -> float | None:
+    spreads = applications.select(row_std(RATINGS).alias("spread"))
+    return column_mean(spreads, "spread").first()["mean"]
+
+
+def _with_rating_spread(applications: DataFrame, fill: float | None) -> DataFrame:
+    return applications.withColumn("new_scores_std", row_std(RATINGS)).withColumns(
+        {
+            "new_scores_std": F.coalesce("new_scores_std", F.lit(fill).cast("double")),
+            "std_filled": F.col("new_scores_std").isNull(),
+        }
+    )

@@ -2,7 +2,8 @@
 
 Both are learned in one step and applied in another, so scoring can reuse what training saw.
 Levels become columns, so their number has to be small. That is checked when they are collected,
-and applying them then needs neither a join nor a shuffle.
+and applying them then needs neither a join nor a shuffle. Codes stay in one column, so there may be
+any number of them: they are kept as a table, which is joined or, where it is small, collected.
 """
 
 from collections import defaultdict
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.lookups import pick, place_among
 from riskloom.functions.missing import ColumnOrName
-from riskloom.functions.names import named, quoted
+from riskloom.functions.names import named, quoted, unused_name
 from riskloom.operators.cleaning import stack, stack_tagged
 from riskloom.operators.columns import melt, text_columns
+from riskloom.operators.joins import join_many_to_one
+from riskloom.operators.ordering import with_row_number
 from riskloom.storage import collect_bounded, small_table
 
 # The level that stands for null. The same text in the data counts as null too.
@@ -139,17 +142,31 @@ def sparse_shares(rows: DataFrame, key: str, prefix: str | None = None) -> DataF
     return counts.select(key, name.alias("feature_name"), share.alias("feature_value"))
 
 
+def code_table(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per `column_name` and non-null `value`, with a `code` from 0 by first appearance."""
+    first_seen = _first_appearances(rows, columns, order)
+    return with_row_number(first_seen, ["first_row", "value"], ["column_no"]).select(
+        pick(columns, "column_no").alias("column_name"),
+        "value",
+        (F.col("row_no") - 1).cast("int").alias("code"),
+    )
+
+
+def join_codes(rows: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace values by their codes in a `code_table` of any size. Null and unseen give -1."""
+    coded, code = rows, unused_name("code", rows)
+    for column in columns:
+        own = table.where(F.col("column_name") == column).select("value", "code").toDF(column, code)
+        coded = join_many_to_one(coded, own, column, "left", key_source=rows)
+        coded = coded.withColumn(column, F.coalesce(code, F.lit(-1))).drop(code)
+    return coded.select(*map(quoted, rows.columns))
+
+
 def learn_codes(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str]
 ) -> dict[str, list[str]]:
     """Each column's non-null values, listed by their first appearance along the order."""
-    first_seen = (
-        melt(rows, columns, order, "string")
-        .where(F.col("value").isNotNull())
-        .groupBy("column_no", "value")
-        .agg(F.min(F.struct(*order)).alias("first_row"))
-        .select("first_row", "column_no", "value")
-    )
+    first_seen = _first_appearances(rows, columns, order)
     codes = {column: [] for column in columns}
     for _, column_no, value in sorted(collect_bounded(first_seen, MAX_LEVELS, "category codes")):
         codes[columns[column_no]].append(value)
@@ -173,6 +190,16 @@ def level_no(value: ColumnOrName, levels: Sequence[str]) -> Column:
     return place_among(level_name(value), levels)
 
 
+def _first_appearances(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return (
+        melt(rows, columns, order, "string")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_no", "value")
+        .agg(F.min(F.struct(*order)).alias("first_row"))
+        .select("first_row", "column_no", "value")
+    )
+
+
 def _in_table_order(vocabulary: Vocabulary, rows: DataFrame) -> Vocabulary:
     """The vocabulary with an entry, possibly empty, for each of the table's text columns."""
     categories = text_columns(rows)

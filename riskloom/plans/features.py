@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from riskloom.features.applications import (
     CODED_COLUMNS,
     KEPT_DOCUMENT_FLAG,
-    ApplicationStatistics,
-    apply_statistics,
     build_application_features,
+    join_statistics,
     learn_statistics,
+    publish_statistics,
     stack_applications,
 )
 from riskloom.features.balances import summarize_card_months, summarize_loan_months
@@ -101,11 +101,10 @@ def apply_saved_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give new applications the medians, fill value and codes saved from the training ones."""
-    path = f"{output_folder(spark, output_dir)}/application_statistics.json"
+    folder = f"{output_folder(spark, output_dir)}/application_statistics"
     train, test = read_sources(spark, data_dir, APPLICATION_TABLES).values()
-    learn_statistics(stack_applications(train)).save(spark, path)
-    applied = apply_statistics(stack_applications(test), ApplicationStatistics.load(spark, path))
-    return applied.select(
+    publish_statistics(stack_applications(train), folder)
+    return join_statistics(stack_applications(test), folder).select(
         APPLICANT, "new_inc_by_org", "new_scores_std", "std_filled", *CODED_COLUMNS
     )
 

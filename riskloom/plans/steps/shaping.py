@@ -34,8 +34,8 @@ from riskloom.operators.columns import (
 )
 from riskloom.operators.encoding import (
     Encoding,
-    apply_codes,
-    learn_codes,
+    code_table,
+    join_codes,
     learn_vocabulary,
     one_hot,
 )
@@ -129,8 +129,8 @@ def filled_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_appearance_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-level categories numbered by first appearance, training applicants first."""
     applications = read_applications(spark, data_dir)
-    codes = learn_codes(applications, CODED_COLUMNS, [TABLE_NO, APPLICANT])
-    return apply_codes(applications, codes).select(APPLICANT, *CODED_COLUMNS)
+    codes = code_table(applications, CODED_COLUMNS, [TABLE_NO, APPLICANT])
+    return join_codes(applications, codes, CODED_COLUMNS).select(APPLICANT, *CODED_COLUMNS)
 
 
 def credit_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ import pytest
 from riskloom.functions.names import feature_names
 from riskloom.operators.columns import drop_columns, melt, names_containing, rename_by_position
 from riskloom.operators.encoding import (
+    MAX_LEVELS,
     Encoding,
     apply_codes,
+    code_table,
     collect_vocabularies,
+    join_codes,
     learn_codes,
     learn_vocabulary,
     one_hot,
@@ -77,6 +80,26 @@ def test_codes_follow_first_appearance_whatever_the_row_order(spark):
     assert_same_rows(apply_codes(categories(spark, ["new"]), codes), [(0, -1)])
 
 
+def test_a_long_list_of_codes_is_searched_exactly(spark):
+    values = [f"{start}{n}" for n in range(200, 0, -1) for start in ("a", "A", "é", "\uff5e", "😀")]
+    values += ["", 'say "no"']
+    unseen = [None, " ", "a", "a1 ", "😀😀"]
+    coded = apply_codes(categories(spark, values + unseen), {"c": values})
+    assert_same_rows(coded, enumerate([*range(len(values)), *[-1] * len(unseen)]))
+
+
+def test_a_code_table_takes_more_values_than_could_be_collected(spark, at_scale):
+    count = MAX_LEVELS + 10
+    value = f"CASE WHEN id < {count} THEN string(-id) WHEN id % 2 = 0 THEN '-7' END AS c"
+    rows = spark.range(2 * count).selectExpr("id AS code", value)
+    table = code_table(rows, ["c"], ["code"])
+    coded = join_codes(rows, table, ["c"])
+    expected = f"CASE WHEN code < {count} THEN code WHEN code % 2 = 0 THEN 7 ELSE -1 END"
+    assert coded.columns == rows.columns
+    assert coded.count() == coded.where(f"c = {expected}").count() == 2 * count
+    assert_same_rows(join_codes(categories(spark, ["new"]), table, ["c"]), [(0, -1)])
+
+
 def test_dropping_is_exact_and_strict_by_default(spark):
     table = categories(spark, ["a"])
     assert drop_columns(table, ["c", "c"]).columns == ["key"]
