@@ -39,9 +39,12 @@ def fit_ordinal(
     copies: np.ndarray,
     n_features: int,
     l1: float,
+    signs: np.ndarray | int = 0,
 ) -> OrdinalModel:
     """Maximise the log-likelihood less `l1` times the weights' absolute sum.
 
+    Where `signs` is 1 or -1, the feature may only raise or only lower the grade.
+
     Each row counts `copies` times. The optimiser is full-batch Adam with a soft threshold, so the
     same rows always give the same model. With a single grade, or no rows, the model is constant.
     """
@@ -66,7 +69,7 @@ def fit_ordinal(
         rate = _STEP_SIZE * (1 - step / _STEPS) / scale
         values -= rate * mean / (1 - _MOMENTUM**step)
         shrunk = np.abs(weights) - l1 * rate[:n_features]
-        weights[:] = np.sign(weights) * np.maximum(shrunk, 0)
+        weights[:] = np.sign(weights) * np.maximum(shrunk, 0) * (weights * signs >= 0)
         thresholds[:] = np.maximum.accumulate(thresholds - gaps) + gaps
     return OrdinalModel(levels, thresholds, weights)
 

@@ -1,7 +1,9 @@
 """Toxicity as expected severity, from ordinal regression on the words that a text contains.
 
 The terms are words and their first few bytes, which carry over to inflections never seen. A feature
-is a term's count up to a few, not its share, so a slur weighs the same in a text of any length.
+is a term's count up to a few, not its share, so a long text does not dilute a slur. Long texts do
+meet more terms by chance, so one further feature per doubling of length lets the fit allow for it.
+A term can only raise the severity and length can only lower it.
 """
 
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ from riskloom.llm.arrays import (
     list_values,
     offsets_of,
     overlapping,
+    ranges,
     text_bytes,
 )
 from riskloom.llm.ordinal import OrdinalModel, fit_ordinal
@@ -38,10 +41,13 @@ from riskloom.storage import checkpointed, read_json, write_json
 
 MAX_EXAMPLES = 200_000
 MAX_TERMS = 2048
-L1_PENALTY = 0.3
+L1_PENALTY = 0.1
 STEM_BYTES = range(4, 9)
 SATURATING_COUNT = 4
 
+# All texts with fewer terms count as equally short, so an empty one is no extrapolation.
+_SHORT_TERMS = 32
+_MAX_DOUBLINGS = 32
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _SCORES = "severity double, p_toxic double, grade int"
@@ -49,14 +55,14 @@ _SCORES = "severity double, p_toxic double, grade int"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The numbers of the telling terms, and the regression on their counts."""
+    """The numbers of the telling terms, and the regression on their counts and the length."""
 
     terms: np.ndarray
     regression: OrdinalModel
 
     def score(self, texts: pa.Array) -> Columns:
         """The expected grade, the chance of a grade above 0, and the median grade."""
-        chances = self.regression.probabilities(*_present_terms(texts, self.terms))
+        chances = self.regression.probabilities(*_features(texts, self.terms))
         grades = self.regression.grades
         return {
             "severity": chances @ grades,
@@ -103,22 +109,23 @@ def fit_toxicity(
     terms = _telling_terms(examples, max_terms)
 
     def find_terms(texts: pa.Array) -> Columns:
-        return {"terms": as_lists(*_present_terms(texts, terms))}
+        return {"terms": as_lists(*_features(texts, terms))}
 
     found = with_computed(examples, F.col("text"), find_terms, "terms array<int>")
     patterns = checkpointed(found.groupBy("terms", "grade").count()).orderBy("terms", "grade")
     fetched = patterns.toArrow()
     grade, copies = (fetched[name].to_numpy() for name in ("grade", "count"))
-    regression = fit_ordinal(*list_values(fetched["terms"]), grade, copies, len(terms), l1)
+    signs = np.repeat([1, -1], [len(terms), _MAX_DOUBLINGS])
+    regression = fit_ordinal(*list_values(fetched["terms"]), grade, copies, len(signs), l1, signs)
     return ToxicityModel(terms, regression)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add `severity` (the expected grade), `p_toxic` and `grade` (the median), without a shuffle.
 
-    Whole texts are read. A null or empty one scores like any text without a telling word. Rows
-    are scored one by one, so repeats and empty tables need no care. Other columns stay, unless
-    they are named like a new one.
+    Whole texts are read. A null or empty one scores like any short text without a telling word.
+    Rows are scored one by one, so repeats and empty tables need no care. Other columns stay,
+    unless they are named like a new one.
     """
     return with_computed(docs, F.col(text_column), model.score, _SCORES)
 
@@ -165,12 +172,18 @@ def _totals_by_term(terms: np.ndarray, uses: np.ndarray | None, grades: np.ndarr
     return {"term": distinct, "uses": uses, "grades": grades}
 
 
-def _present_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """Each text's terms as positions among the given ones, once per counted use."""
+def _features(texts: pa.Array, terms: np.ndarray) -> Ragged:
+    """Each text's terms as positions among the given ones, once per counted use.
+
+    The positions after those stand for the doublings of length that the text reaches.
+    """
     used, offsets = _terms(texts)
+    doublings = np.frexp(np.diff(offsets) // _SHORT_TERMS)[1].astype(np.int64)
     found = pc.index_in(used, pa.array(terms))
     offsets = np.searchsorted(np.flatnonzero(found.is_valid()), offsets)
-    return distinct_per_row(found.drop_null().to_numpy(), offsets, SATURATING_COUNT)
+    counted, offsets = distinct_per_row(found.drop_null().to_numpy(), offsets, SATURATING_COUNT)
+    reached, ends = len(terms) + ranges(0, doublings), np.repeat(offsets[1:], doublings)
+    return np.insert(counted, ends, reached), offsets + offsets_of(doublings)
 
 
 def _terms(texts: pa.Array) -> Ragged:

@@ -48,14 +48,15 @@ def test_unseen_texts_get_the_severity_of_their_insult(spark, model):
 
 
 def test_held_out_documents_are_told_apart(spark, supplied_large):
-    # Four in ten toxic documents of this table use only words that clean ones contain as well.
     docs = read_table(spark, supplied_large, "documents")
     grades = severity_grades(read_table(spark, supplied_large, "labels"))
-    scored = score_toxicity(docs, fit_toxicity(docs, grades.where("doc_id % 4 != 0")))
+    fitted = fit_toxicity(docs, grades.where("doc_id % 4 != 0"))
+    assert drop_toxic(documents(spark, enumerate(ODD_TEXTS)), fitted).count() == len(ODD_TEXTS)
+    scored = score_toxicity(docs, fitted)
     truth = grades.where("doc_id % 4 = 0").select("doc_id", (F.col("grade") > 0).alias("toxic"))
     flagged = F.avg((F.col("p_toxic") > 0.5).cast("int"))
     rates = dict(scored.join(truth, "doc_id").groupBy("toxic").agg(flagged).collect())
-    assert rates[True] >= 0.65 and rates[False] <= 0.02
+    assert rates[True] >= 0.85 and rates[False] <= 0.01
     assert document_toxicity(spark, supplied_large).dropna().count() == docs.count()
 
 
