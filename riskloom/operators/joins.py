@@ -20,8 +20,7 @@ MAX_BROADCAST_ROWS = 200_000
 # A hot key is split into pieces, this many of which fill an average task.
 PIECES_PER_TASK = 4
 _MIN_PIECE_ROWS = 16
-_MAX_PIECES = 100_000
-_COUNTERS_PER_PIECE = 10
+_SAMPLED_ROWS_PER_PIECE = 64
 
 
 def attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
@@ -81,15 +80,19 @@ def join_many_to_one(
 
 
 def hot_key_pieces(rows: DataFrame, key: Column) -> dict[int, int]:
-    """The integer keys that need more than one piece, and how many, from a frequent-items sketch.
+    """The integer keys that need more than one piece, and how many.
 
-    The pieces of all such keys add up to at most twice `PIECES_PER_TASK` per shuffle partition.
+    They are estimated from a sample whose size follows the number of tasks, not of rows, so about
+    `PIECES_PER_TASK` keys per task are fetched at most. An error changes no join's result.
     """
-    pieces = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
-    sketch = F.expr(f"approx_top_k(key, {pieces}, {_COUNTERS_PER_PIECE * pieces})")
-    total, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
+    total, pieces = rows.count(), PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     piece_rows = max(total / pieces, _MIN_PIECE_ROWS)
-    return {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}
+    if total <= piece_rows:
+        return {}
+    sampled_rows = min(piece_rows, _SAMPLED_ROWS_PER_PIECE)
+    sample = rows.select(key.alias("key")).sample(sampled_rows / piece_rows, seed=0)
+    hot = sample.groupBy("key").count().where(F.col("count") > sampled_rows)
+    return {value: math.ceil(count / sampled_rows) for value, count in hot.collect()}
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
