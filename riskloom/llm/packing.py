@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import unused_name
 from riskloom.llm.arrays import offsets_of
 from riskloom.llm.byte_bpe import load_byte_bpe
 from riskloom.llm.tasks import Columns, map_batches
 from riskloom.llm.vocabularies import broadcast_file
 from riskloom.operators.ordering import with_row_number
-from riskloom.storage import checkpointed, write_table
+from riskloom.storage import staged, write_table
 
 MAX_TOKENS = 2048
 
@@ -71,11 +72,20 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     """Make each piece a sequence, numbered from 0 so that equal lengths lie together.
 
     Adds `sequence_id`, which follows bucket, document and start whatever the partitioning, and
-    `offset`, which is always 0. A bucket is numbered by many tasks, not by one.
+    `offset`, which is always 0. Pieces that tie get consecutive numbers. Other columns stay, unless
+    they are named like a new one.
+
+    Only the pieces' keys are sorted, by many tasks per bucket. The token ids move once, by hash, so
+    that the longest pieces do not gather in a few tasks.
     """
-    numbered = with_row_number(checkpointed(pieces), ["bucket", "doc_id", "start"])
-    placed = {"sequence_id": F.col("row_no") - 1, "offset": F.lit(0).cast("bigint")}
-    return numbered.withColumns(placed).drop("row_no", "group_rows")
+    piece = unused_name("piece", pieces)
+    unplaced = pieces.drop("sequence_id", "offset")
+    stored = staged(unplaced.withColumn(piece, F.monotonically_increasing_id()))
+    order = ["bucket", "doc_id", "start", piece]
+    places = with_row_number(stored.select(order), order).select(
+        piece, (F.col("row_no") - 1).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
+    )
+    return stored.join(places, piece).drop(piece)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> DataFrame:

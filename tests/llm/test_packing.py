@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.byte_bpe import ByteBpe
@@ -64,6 +65,17 @@ def test_the_job_checksums_every_piece(spark, supplied):
     assert_same_rows(manifest, [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
 
 
+def test_numbers_ignore_the_partitioning_and_long_pieces_spread_out(spark, at_scale):
+    docs = documents(spark, [(n, prose(n, 40 + n)) for n in range(300)])
+    pieces = decompose(docs, tokenizer_file(BYTE_BPE), 1)
+    pieces = pieces.withColumns(dict.fromkeys(["piece", "row_no", "sequence_id"], F.lit("extra")))
+    one, other = (bucket_sequences(pieces.repartition(parts)) for parts in (1, 5))
+    assert_same_rows(one, other.collect())
+    assert one.select("piece", "row_no").distinct().collect() == [("extra", "extra")]
+    tokens = dict(one.groupBy(F.spark_partition_id()).sum("length").collect()).values()
+    assert max(tokens) < 0.2 * sum(tokens)
+
+
 def test_no_documents_give_no_sequences(spark):
     pieces = decompose(documents(spark, []), tokenizer_file(BYTE_BPE), 1)
     assert bucket_sequences(pieces).collect() == []
