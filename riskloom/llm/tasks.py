@@ -1,7 +1,9 @@
 """Running array code in Spark tasks, a bounded batch or a bounded group at a time."""
 
+import ctypes
 import io
 import math
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
@@ -25,6 +27,9 @@ Columns = Mapping[str, Any]
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Smaller inputs leave too little freed memory behind to pay for releasing it.
+_RELEASE_FROM_BYTES = 1 << 18
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this library, and hand them batches of `BATCH_BYTES`.
@@ -37,6 +42,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_freed_memory() -> None:
+    """Give the memory that Arrow and the C allocator hold for reuse back to the system.
+
+    Python workers outlive their tasks. Each would otherwise stay as large as its largest batch
+    made it, and count against its executor's limit through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema written as DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -53,6 +69,7 @@ def map_batches(
         for batch in batches:
             for columns in function(batch) if batch.num_rows else ():
                 yield pa.RecordBatch.from_pydict(columns, fields)
+        release_freed_memory()
 
     return rows.mapInArrow(_named_after(function, run), schema)
 
@@ -65,7 +82,8 @@ def with_computed(
     fields = arrow_schema(schema)
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.RecordBatch.from_pydict(function(values), fields).to_struct_array()
+        columns = _apply_and_release(function, values)
+        return pa.RecordBatch.from_pydict(columns, fields).to_struct_array()
 
     result = F.arrow_udf(_named_after(function, run), StructType.fromDDL(schema))(source)
     return rows.withColumns({name: result[name] for name in fields.names})
@@ -79,7 +97,7 @@ def map_groups(
     fields = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(function(group), fields)
+        return pa.Table.from_pydict(_apply_and_release(function, group), fields)
 
     return rows.groupBy(*keys).applyInArrow(_named_after(function, run), schema)
 
@@ -124,6 +142,13 @@ def map_shards(
     return map_groups(dealt, ["shard"], _named_after(function, run), schema)
 
 
+def _apply_and_release(function: Callable[..., Columns], data: pa.Array | pa.Table) -> Columns:
+    columns = function(data)
+    if data.get_total_buffer_size() >= _RELEASE_FROM_BYTES:
+        release_freed_memory()
+    return columns
+
+
 def _named_after(function: Callable, wrapper: Callable) -> Callable:
     """Have query plans show the function's name, not the wrapper's."""
     wrapper.__name__ = getattr(function, "func", function).__name__
