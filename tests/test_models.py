@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from riskloom.models import examples as layout
@@ -261,3 +262,20 @@ def test_no_tree_is_measured_twice(examples, monkeypatch):
     for _ in range(2):
         cross_validate(replace(examples, folds=[1]), replace(SMALL, max_trees=50, patience=1))
     assert len(measured) > 1 and measured == list(range(len(measured)))
+
+
+def test_folds_take_turns_when_the_cache_holds_only_one(matrix, monkeypatch, tmp_path):
+    running, seen, fit = [], [], GBTClassifier.fit
+
+    def counting(learner, rows):
+        running.append(learner)
+        seen.append(len(running))
+        fitted = fit(learner, rows)
+        running.remove(learner)
+        return fitted
+
+    monkeypatch.setattr(GBTClassifier, "fit", counting)
+    monkeypatch.setattr(layout, "cache_capacity", lambda spark: 500_000)
+    crowded = prepare_examples(matrix, FoldPlan(folds=2))
+    eliminate_features(crowded, replace(SMALL, max_trees=1), str(tmp_path), max_passes=2)
+    assert seen == [1] * 4
