@@ -279,3 +279,15 @@ def test_folds_take_turns_when_the_cache_holds_only_one(matrix, monkeypatch, tmp
     crowded = prepare_examples(matrix, FoldPlan(folds=2))
     eliminate_features(crowded, replace(SMALL, max_trees=1), str(tmp_path), max_passes=2)
     assert seen == [1] * 4
+
+
+def test_wide_rows_are_not_spread_over_many_small_training_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_MIN_CELLS_PER_TASK", 1000)
+    inputs = (f"id * {n} AS input_{n}" for n in range(300))
+    wide = spark.range(200).selectExpr("id AS sk_id_curr", "int(id % 2) AS target", *inputs)
+    assert prepare_examples(wide).rows.rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("rows", [10**6, 10**7, 10**9])
+def test_large_training_tasks_keep_their_size_as_the_rows_grow(rows):
+    assert 250_000 <= rows / layout._task_count(rows, 340) <= 350_000
