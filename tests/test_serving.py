@@ -15,7 +15,7 @@ from riskloom.plans.blending import MODELS, score_calibration
 from riskloom.plans.categories import stage_encoding_options
 from riskloom.plans.loading import bureau_delivery_upsert
 from riskloom.plans.profiles import feature_drift_report
-from riskloom.plans.runs import score_applicants
+from riskloom.plans.runs import score_applicants, train_model
 from riskloom.storage import small_table
 from tests.helpers import assert_same_rows, duck_rows, read_csv_parts
 from tests.odd_tables import write_table
@@ -109,3 +109,20 @@ def test_encoding_options_decide_which_indicators_exist(spark, supplied):
     assert names["bureau_balance"] == statuses
     assert "name_contract_type_nan" in names["application"]
     assert names["bureau"] and not any(name.endswith("_nan_mean") for name in names["bureau"])
+
+
+def test_touched_applicants_histories_are_picked_without_a_shuffle(
+    spark, odd, tmp_path, at_scale, monkeypatch, capsys
+):
+    scored, score = [], serving._score
+
+    def recording(saved, sources):
+        scored.append(sources)
+        return score(saved, sources)
+
+    monkeypatch.setattr(serving, "_score", recording)
+    train_model(spark, odd, f"{tmp_path}/model", TINY, trees=1)
+    serving.update_scores(spark, odd, f"{tmp_path}/model", str(tmp_path))
+    scored[-1]["installments_payments"].explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
