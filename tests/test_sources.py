@@ -254,3 +254,10 @@ def test_one_key_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
     assert_same_rows(found, [(7, 2)])
     assert table.read().count() == 500
+
+
+def test_compressed_parts_are_read_like_plain_ones(spark, tmp_path):
+    records = [(1, ' a,"b" '), (2, "two\nlines"), (3, None)]
+    write_csv(spark.createDataFrame(records, "n int, note string"), str(tmp_path / "notes"), "gzip")
+    assert {part.suffix for part in (tmp_path / "notes").glob("part-*")} == {".gz"}
+    assert_same_rows(read_csv(spark, str(tmp_path / "notes"), {"n": "int"}), records)
