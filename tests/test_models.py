@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from threading import Event
 
 import pytest
 from pyspark import SparkContext
@@ -291,3 +292,23 @@ def test_wide_rows_are_not_spread_over_many_small_training_tasks(spark, monkeypa
 @pytest.mark.parametrize("rows", [10**6, 10**7, 10**9])
 def test_large_training_tasks_keep_their_size_as_the_rows_grow(rows):
     assert 250_000 <= rows / layout._task_count(rows, 340) <= 350_000
+
+
+def test_the_final_model_is_fitted_beside_the_folds_and_cut_to_their_length(matrix, monkeypatch):
+    started = Event()
+
+    def announcing(examples, settings):
+        started.set()
+        return fit_trees(examples, settings)
+
+    def keeping_three_trees(examples, settings):
+        assert started.wait(30)
+        return validating.CrossValidation(examples, {1: validating.FoldFit(None, 3, [], [])})
+
+    monkeypatch.setattr(validating, "fit_trees", announcing)
+    monkeypatch.setattr(validating, "cross_validate", keeping_three_trees)
+    direct = fit_trees(prepare_examples(matrix), replace(SMALL, max_trees=3))
+    for patience in (200, 1):
+        fitted = validating.fit_validated(matrix, replace(SMALL, patience=patience))
+        assert fitted.trees.getNumTrees == 3
+        assert probabilities(fitted, matrix) == pytest.approx(probabilities(direct, matrix))
