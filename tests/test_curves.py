@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from riskloom.models import curves
 from riskloom.models.curves import auc_after_trees
 from riskloom.storage import small_table
 from tests.helpers import assert_same_rows, pairwise_auc, settings
@@ -37,3 +38,24 @@ def test_rows_are_not_multiplied_by_the_trees(spark, capsys):
     aucs.explain()
     assert "Generate" not in capsys.readouterr().out
     assert [row.auc for row in aucs.collect()] == [None] * 5
+
+
+def test_equal_margins_of_many_batches_leave_a_task_once(spark):
+    rows = [(n % 2, True, False, [n % 3] * 5) for n in range(600)]
+    margins = curves._running_margins(VALUES, range(5))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        reached = small_table(spark, rows, SCHEMA).repartition(1)
+        pieces = curves._count_per_margin(reached, margins, {}).collect()
+    assert len(pieces) == 5 * 2
+
+
+@pytest.mark.parametrize("gathered", [1, 400])
+def test_aucs_stay_exact_when_a_task_cannot_gather_all_its_margins(spark, monkeypatch, gathered):
+    monkeypatch.setattr(curves, "_GATHERED_MARGINS", gathered)
+    draw = random.Random(5)
+    rows = [(draw.randrange(2), True, False, draw.choices(range(3), k=5)) for _ in range(500)]
+    margins = [VALUES[0][row[3][0]] + VALUES[1][row[3][1]] for row in rows]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        aucs = auc_after_trees(small_table(spark, rows, SCHEMA).repartition(1), VALUES, range(2))
+        measured = aucs.where("tree = 1").first().auc
+    assert measured == pytest.approx(pairwise_auc([row[0] for row in rows], margins))
