@@ -1,11 +1,15 @@
 """Where training rows are placed, and what it takes to get them there."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models import examples as layout
-from riskloom.models.examples import FoldPlan, prepare_examples
-from riskloom.storage import checkpointed
+from riskloom.models.examples import FoldPlan, GapFills, feature_vector, prepare_examples
+from riskloom.storage import checkpointed, small_table
+from tests.helpers import settings
 
 
 @pytest.mark.parametrize("tasks", [3, 20])
@@ -28,3 +32,38 @@ def test_vectors_reach_their_tasks_and_folds_in_one_shuffle(
     place = "sk_id_curr", F.spark_partition_id()
     assert rows.select(*place).collect() == expected.select(*place).collect()
     assert dict(rows.groupBy("fold").count().collect()) == dict.fromkeys([None, 1, 2, 3, 4, 5], 50)
+
+
+def test_rows_of_mostly_gaps_and_zeros_are_small_while_they_are_sorted(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        placed = checkpointed(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().executedPlan().plan())
+        return placed
+
+    monkeypatch.setattr(layout, "checkpointed", recording)
+    kinds = "double(NULL)", "double(NULL)", "0", "0", "id % 9", "id / 7"
+    inputs = (f"{kinds[n % 6]} AS input_{n}" for n in range(120))
+    matrix = spark.range(500).selectExpr("id AS sk_id_curr", "int(id % 2) AS target", *inputs)
+    prepare_examples(matrix)
+    sorted_bytes = plans[0].collectLeaves().head().shuffle().metrics().apply("dataSize").value()
+    assert 0 < sorted_bytes < 500 * 120 * 8 / 2
+
+
+@pytest.mark.parametrize("width", [1, 4, 13])
+def test_training_vectors_equal_scoring_vectors_bit_for_bit(spark, width):
+    draw = random.Random(width)
+    values = None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, 0.1, 2.0**24 + 1, 5e-324, -1e31
+    rows = [(n, n % 2, *draw.choices(values, k=width)) for n in range(200)]
+    features = [f"input_{n}" for n in range(width)]
+    columns = ", ".join(f"{feature} double" for feature in features)
+    matrix = small_table(spark, rows, f"sk_id_curr bigint, target int, {columns}")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        trained = prepare_examples(matrix).rows.collect()
+    scored = matrix.select("sk_id_curr", feature_vector(matrix, features, GapFills())).collect()
+    found, expected = (
+        sorted((row.sk_id_curr, row.features.values.tobytes()) for row in side)
+        for side in (trained, scored)
+    )
+    assert found == expected
