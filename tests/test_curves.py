@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from riskloom.models import curves
@@ -59,3 +60,15 @@ def test_aucs_stay_exact_when_a_task_cannot_gather_all_its_margins(spark, monkey
         aucs = auc_after_trees(small_table(spark, rows, SCHEMA).repartition(1), VALUES, range(2))
         measured = aucs.where("tree = 1").first().auc
     assert measured == pytest.approx(pairwise_auc([row[0] for row in rows], margins))
+
+
+def test_margins_that_never_tie_still_compress_and_keep_their_auc(spark):
+    draw = random.Random(9)
+    values = [[draw.gauss(0, 1) for _ in range(8000)]]
+    rows = [(int(draw.random() < 0.1), True, False, [leaf]) for leaf in range(8000)]
+    reached = small_table(spark, rows, SCHEMA).repartition(1)
+    pieces = curves._count_per_margin(reached, curves._running_margins(values, range(1)), {})
+    sent = b"".join(piece.margins + piece.counts for piece in pieces.collect())
+    assert len(pa.compress(sent, "lz4")) < 7 * len(rows)
+    auc = auc_after_trees(reached, values, range(1)).first().auc
+    assert auc == pytest.approx(pairwise_auc([row[0] for row in rows], values[0]), rel=1e-12)
